@@ -87,33 +87,39 @@ def classification_metrics(scored: DataFrame) -> DataFrame:
 
 
 def roc_auc(scored: DataFrame, slices: int = 64) -> DataFrame:
-    """Exact area under the ROC curve of p_real per run, ties counted half.
+    """Exact area under the ROC curve of p_real per run, ties counted half."""
+    rows = distinct_labelled(scored, need_probability=True).where(F.col("label").isin(0, 1))
+    return auc_by_group(rows.withColumn("score", p_real()), ["model_run"], slices=slices)
+
+
+def auc_by_group(rows: DataFrame, by: list[str], score: str = "score", label: str = "label",
+                 slices: int = 64) -> DataFrame:
+    """Exact ROC area per group of ``(score, label in {0, 1})`` rows, ties counted half.
 
     AUC = sum over positives of (negatives scored lower + half the negatives
     scored equal) / (P * N). Rows are first reduced to one row per distinct
     score; the running count of negatives is then a distributed prefix sum:
     scores are range-partitioned into ordered slices, each slice sums its own
     prefix, and a small per-slice table supplies the offset of earlier slices.
-    No run is ever gathered into a single task.
+    No group is ever gathered into a single task.
     """
-    rows = distinct_labelled(scored, need_probability=True).where(F.col("label").isin(0, 1))
-    per_score = rows.groupBy("model_run", p_real().alias("score")).agg(
-        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
-    ranged = (per_score.repartitionByRange(slices, "model_run", "score")
+    per_score = rows.groupBy(*by, F.col(score).alias("score")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    ranged = (per_score.repartitionByRange(slices, *by, "score")
               .withColumn("slice", F.spark_partition_id()))
-    slice_neg = ranged.groupBy("model_run", "slice").agg(F.sum("neg").alias("slice_neg"))
-    before = Window.partitionBy("model_run").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slice_neg.select("model_run", "slice",
+    slice_neg = ranged.groupBy(*by, "slice").agg(F.sum("neg").alias("slice_neg"))
+    before = Window.partitionBy(*by).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slice_neg.select(*by, "slice",
                                F.coalesce(F.sum("slice_neg").over(before), F.lit(0)).alias("neg_offset"))
-    within = Window.partitionBy("model_run", "slice").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*by, "slice").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     prefixed = ranged.withColumn("neg_below", F.coalesce(F.sum("neg").over(within), F.lit(0)))
-    joined = prefixed.join(offsets, ["model_run", "slice"])
+    joined = prefixed.join(offsets, [*by, "slice"])
     wins = F.col("pos") * (F.col("neg_below") + F.col("neg_offset") + F.col("neg") / 2.0)
-    totals = joined.groupBy("model_run").agg(
+    totals = joined.groupBy(*by).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(wins).alias("wins"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("wins") / (F.col("positives") * F.col("negatives")))
-    return totals.select("model_run", "positives", "negatives", auc.alias("auc"))
+    return totals.select(*by, "positives", "negatives", auc.alias("auc"))
 
 
 def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:

@@ -83,3 +83,8 @@ def path_exists(spark: SparkSession, uri: str) -> bool:
     path = jvm.org.apache.hadoop.fs.Path(uri)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(path)
+
+
+def model_folder(spark: SparkSession, name: str) -> str:
+    """The fixed folder of a saved model below the shared root; a new save replaces it."""
+    return f"{checkpoint_root(spark)}/vireo/models/{name}"
