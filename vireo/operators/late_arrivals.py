@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vireo.operators.classify import unit_hash
+from vireo.operators.classify import saved_and_reloaded, unit_hash
 from vireo.operators.flights import late_arrival_training_rows
 from vireo.operators.model_runs import auc_by_group
 
@@ -50,8 +50,7 @@ def model_rows(raw: DataFrame, seed: int = 42, train_share: float = 0.8) -> Data
 
 def fit_and_evaluate(rows: DataFrame, model_path: str) -> DataFrame:
     """Fit on 'train', save the pipeline, and report hold-out share, AUC and accuracy."""
-    model = late_arrival_pipeline().fit(rows.where(F.col("subset") == "train"))
-    model.write().overwrite().save(model_path)
+    model = saved_and_reloaded(late_arrival_pipeline().fit(rows.where(F.col("subset") == "train")), model_path)
     scored = (model.transform(rows.where(F.col("subset") == "test"))
               .select("late", "prediction", vector_to_array("probability")[1].alias("score")))
     quality = scored.agg(F.count(F.lit(1)).alias("test_rows"), F.avg("late").alias("late_share"),

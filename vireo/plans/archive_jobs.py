@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vireo.functions.labels import has_image_extension, label_from_member
@@ -33,26 +33,25 @@ def ingest(spark: SparkSession, archives: DataFrame, out_path: str, report_dir:
     The scan is kept on local disk while three outputs are written from it:
     the image table (replacing any earlier one), the archives that could not
     be opened, and the members whose data failed to decompress. Stage counts
-    are gathered with an observation during the image-table write, so they
-    cost no extra pass. A lost executor's blocks are recomputed from the
-    archive table.
+    come from one aggregate over the persisted scan, so the archives are not
+    opened again. (An ``observe`` call would save that pass, but it leaves an
+    observation manager on the session that later MLlib fits cannot
+    serialize.) A lost executor's blocks are recomputed from the archive table.
     """
     scan = scan_archives(archives).persist(StorageLevel.DISK_ONLY)
     try:
         entries = ar.with_outcome(scan)
-        counted = entries.observe(
-            obs := Observation("ingest"),
-            F.count_if(~F.col("is_dir")).alias("found"),
-            F.count_if(~F.col("is_dir") & has_image_extension("member")).alias("with_extension"),
-            F.count_if(~F.col("is_dir") & has_image_extension("member")
-                       & label_from_member("member").isNotNull()).alias("labelled"),
-            F.count_if(F.col("outcome").isin("real", "fake")).alias("extracted"))
-        write_parquet(ar.image_table(counted), out_path)
+        write_parquet(ar.image_table(entries), out_path)
         write_parquet(scan.where(~F.col("readable")).select("archive", "size_bytes", "archive_error"),
                       f"{report_dir}/unreadable_archives")
         write_parquet(entries.where(F.col("outcome") == "unreadable").select("archive", "member", "member_error"),
                       f"{report_dir}/failed_members")
-        counts = dict(obs.get)
+        counts = entries.agg(
+            F.count_if(~F.col("is_dir")).alias("found"),
+            F.count_if(~F.col("is_dir") & has_image_extension("member")).alias("with_extension"),
+            F.count_if(~F.col("is_dir") & has_image_extension("member")
+                       & label_from_member("member").isNotNull()).alias("labelled"),
+            F.count_if(F.col("outcome").isin("real", "fake")).alias("extracted")).first().asDict()
     finally:
         scan.unpersist()
     return IngestReport(spark.read.parquet(out_path), spark.read.parquet(f"{report_dir}/unreadable_archives"),
