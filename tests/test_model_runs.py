@@ -14,6 +14,7 @@ CASES = [
     ("calibration", mr.calibration, sql.CALIBRATION_SQL),
     ("threshold_sweep", mr.threshold_sweep, sql.THRESHOLD_SWEEP_SQL),
     ("run_agreement", mr.run_agreement, sql.RUN_AGREEMENT_SQL),
+    ("prediction_drift", mr.prediction_drift_by_day, sql.PREDICTION_DRIFT_SQL),
 ]
 
 

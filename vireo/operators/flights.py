@@ -224,6 +224,19 @@ def delay_by_carrier_month(raw: DataFrame) -> DataFrame:
         F.avg("arr").alias("avg_arr_delay"))
 
 
+def delay_by_day_of_week(raw: DataFrame) -> DataFrame:
+    """Mean delays, flight count and late-arrival share per filed day of the week.
+
+    The day is the extract's own 1-7 code, typed strictly; lines with a
+    missing or malformed code form the null group rather than being dropped.
+    """
+    v = valid_lines(raw)
+    return v.groupBy(int_or_null("day_of_week").alias("day_of_week")).agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("dep").alias("avg_dep_delay"),
+        F.avg("arr").alias("avg_arr_delay"),
+        F.avg((F.col("arr") >= LATE_MINUTES).cast("double")).alias("late_arrival_share"))
+
+
 def delay_by_origin(raw: DataFrame) -> DataFrame:
     v = valid_lines(raw)
     taxi = trim_ctl("taxi_out")

@@ -19,7 +19,7 @@ _DEC = r"-?[0-9]+(\.[0-9]+)?"
 # Shared prefix: trimmed fields, header flag, validity flags and typed values.
 _LINES_TEMPLATE = f"""
 WITH l AS (
-  SELECT src_file, line_no, year, month, day_of_month, unique_carrier, tail_num, origin, dest,
+  SELECT src_file, line_no, year, month, day_of_month, day_of_week, unique_carrier, tail_num, origin, dest,
     arr_delay, dep_delay, dep_time,
     cancelled, diverted, taxi_out, crs_dep_time, crs_arr_time, carrier_delay, weather_delay,
     nas_delay, security_delay, late_aircraft_delay,
@@ -88,6 +88,14 @@ SELECT carrier, m AS month, count(*) AS flights, avg(dep) AS avg_dep_delay, avg(
 FROM v WHERE is_valid GROUP BY carrier, m
 """
 
+DELAY_BY_DAY_OF_WEEK_SQL = _LINES + f"""
+SELECT CASE WHEN {_m(_t('day_of_week'), '-?[0-9]+')} THEN TRY_CAST({_t('day_of_week')} AS INTEGER) END
+    AS day_of_week,
+  count(*) AS flights, avg(dep) AS avg_dep_delay, avg(arr) AS avg_arr_delay,
+  avg(CASE WHEN arr >= 15 THEN 1.0 ELSE 0.0 END) AS late_arrival_share
+FROM v WHERE is_valid GROUP BY 1
+"""
+
 DELAY_BY_ORIGIN_SQL = _LINES + f"""
 SELECT u_origin AS origin, count(*) AS flights, avg(dep) AS avg_dep_delay,
   avg(CASE WHEN dep > 15 THEN 1.0 ELSE 0.0 END) AS late_share,

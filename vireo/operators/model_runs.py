@@ -211,3 +211,21 @@ def latest_prediction(scored: DataFrame) -> DataFrame:
     best = F.max(F.struct("scored_at", "model_run", "label", "prediction", p_real().alias("p_real")))
     per = scored.groupBy("image_id").agg(best.alias("b"))
     return per.select("image_id", "b.model_run", "b.label", "b.prediction", "b.p_real", "b.scored_at")
+
+
+def prediction_drift_by_day(scored: DataFrame) -> DataFrame:
+    """Per run and scoring day (UTC): volume, REAL share, mean REAL probability, accuracy.
+
+    A shift in the REAL share or mean probability from one day to the next,
+    with the model fixed, points at a change in the incoming pictures. Accuracy
+    covers only labelled rows and is null on a day with none.
+    """
+    labelled = F.col("label").isNotNull()
+    return (scored.dropDuplicates()
+            .groupBy("model_run", F.to_date("scored_at").alias("scored_day"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.avg((F.col("prediction") == 1.0).cast("double")).alias("real_share"),
+                 F.avg(p_real()).alias("mean_p_real"),
+                 F.count_if(labelled).alias("labelled_rows"),
+                 F.avg(F.when(labelled, (F.col("label") == F.col("prediction")).cast("double")))
+                 .alias("accuracy")))

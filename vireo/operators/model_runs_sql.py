@@ -112,3 +112,13 @@ WITH r AS (
 )
 SELECT image_id, model_run, label, prediction, probability[2] AS p_real, scored_at FROM r WHERE rn = 1
 """
+
+PREDICTION_DRIFT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM scored_images)
+SELECT model_run, CAST(scored_at AS DATE) AS scored_day, count(*) AS rows,
+  avg(CASE WHEN prediction = 1.0 THEN 1.0 ELSE 0.0 END) AS real_share,
+  avg(probability[2]) AS mean_p_real,
+  count(*) FILTER (WHERE label IS NOT NULL) AS labelled_rows,
+  avg(CASE WHEN label IS NOT NULL THEN CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END END) AS accuracy
+FROM d GROUP BY 1, 2
+"""

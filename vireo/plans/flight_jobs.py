@@ -95,6 +95,10 @@ def delay_by_carrier_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return fl.delay_by_carrier_month(_raw(spark, base_dir))
 
 
+def delay_by_day_of_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fl.delay_by_day_of_week(_raw(spark, base_dir))
+
+
 def delay_by_origin(spark: SparkSession, base_dir: str) -> DataFrame:
     return fl.delay_by_origin(_raw(spark, base_dir))
 

@@ -51,3 +51,7 @@ def latest_prediction_per_image(spark: SparkSession, base_dir: str) -> DataFrame
     out = f"{run_folder(spark, 'latest_prediction_per_image')}/current_predictions"
     write_parquet(mr.latest_prediction(_scored(spark, base_dir)), out, mode="overwrite")
     return spark.read.parquet(out)
+
+
+def prediction_drift_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mr.prediction_drift_by_day(_scored(spark, base_dir))
