@@ -139,3 +139,9 @@ def test_forest_recall_on_many_leaves(spark):
         exact = np.sqrt(((x[index[r["image_id"]]] - x[index[r["neighbor_id"]]]) ** 2).sum())
         assert r["distance"] == pytest.approx(exact, rel=1e-12)
     assert all(1 <= r["rank"] <= 5 for r in knn)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_drift_by_day_matches_sql(spark, scale):
+    df = fe.drift_by_day(fe.valid_rows(vectors(spark, scale)))
+    assert_matches_sql(df, scale_dir(scale), sql.FEATURE_DRIFT_SQL)

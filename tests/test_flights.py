@@ -15,6 +15,7 @@ CASES = [
     ("delay_by_carrier_month", fl.delay_by_carrier_month, sql.DELAY_BY_CARRIER_MONTH_SQL),
     ("delay_by_origin", fl.delay_by_origin, sql.DELAY_BY_ORIGIN_SQL),
     ("delay_by_day_of_week", fl.delay_by_day_of_week, sql.DELAY_BY_DAY_OF_WEEK_SQL),
+    ("delay_by_departure_hour", fl.delay_by_departure_hour, sql.DELAY_BY_DEPARTURE_HOUR_SQL),
     ("route_delay_top", fl.route_delay_top, sql.ROUTE_DELAY_TOP_SQL),
     ("cancellation_rate", fl.cancellation_rate_by_carrier_month, sql.CANCELLATION_RATE_SQL),
     ("on_time_rate", fl.on_time_rate_by_carrier_month, sql.ON_TIME_RATE_SQL),

@@ -173,6 +173,32 @@ def pca_variance(valid: DataFrame, components: int = 10) -> DataFrame:
         rows, "component int, variance double, explained_ratio double, cumulative_ratio double")
 
 
+def drift_by_day(valid: DataFrame) -> DataFrame:
+    """Per backbone and embedding day (UTC): rows, mean vector norm and mean shift.
+
+    ``mean_shift`` is the Euclidean distance between the day's mean vector and
+    the backbone's mean over all days; a day far from the rest points at a
+    change in the pictures arriving, before it shows in the classifier.
+    The rows are read once: a per-day vector sum (combined on the map side,
+    so a busy day costs one partial vector per task), and the all-days mean is
+    a window sum over those daily rows, one row per backbone and day.
+    """
+    norm = F.sqrt(F.aggregate("features", F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
+    daily = (as_vector(valid)
+             .groupBy("backbone", F.to_date("embedded_at").alias("embedded_day"))
+             .agg(F.count(F.lit(1)).alias("rows"), F.avg(norm).alias("mean_norm"),
+                  Summarizer.sum(F.col("vec")).alias("day_sum")))
+    per_backbone = Window.partitionBy("backbone")
+    joined = daily.select("*", F.sum("rows").over(per_backbone).alias("all_rows"),
+                          Summarizer.metrics("sum").summary(F.col("day_sum")).over(per_backbone)["sum"]
+                          .alias("all_sum"))
+    day_mean = F.transform(vector_to_array("day_sum"), lambda x: x / F.col("rows"))
+    all_mean = F.transform(vector_to_array("all_sum"), lambda x: x / F.col("all_rows"))
+    sq = F.zip_with(day_mean, all_mean, lambda a, b: (a - b) * (a - b))
+    return joined.select("backbone", "embedded_day", "rows", "mean_norm",
+                         F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x)).alias("mean_shift"))
+
+
 def kmeans_clusters(valid: DataFrame, k: int = 8, seed: int = 42, max_iter: int = 20) -> DataFrame:
     """Fit k-means (k-means|| start) and report size and class mix per cluster."""
     from pyspark.ml.clustering import KMeans

@@ -90,3 +90,25 @@ SELECT image_id, rank::INTEGER AS rank, neighbor_id, distance FROM (
 """
 
 LABEL_DISTRIBUTION_SQL = "SELECT label, count(*) AS rows FROM image_vectors GROUP BY label"
+
+FEATURE_DRIFT_SQL = "WITH " + _VALID + """,
+cells AS (
+  SELECT backbone, CAST(embedded_at AS DATE) AS d, unnest(generate_series(0, 1279)) AS dim,
+    unnest(features)::DOUBLE AS v
+  FROM valid
+),
+daily AS (SELECT backbone, d, dim, avg(v) AS m FROM cells GROUP BY backbone, d, dim),
+overall AS (SELECT backbone, dim, avg(v) AS m FROM cells GROUP BY backbone, dim),
+shift AS (
+  SELECT daily.backbone, d, sqrt(sum((daily.m - overall.m) * (daily.m - overall.m))) AS s
+  FROM daily JOIN overall ON daily.backbone = overall.backbone AND daily.dim = overall.dim
+  GROUP BY daily.backbone, d
+),
+norms AS (
+  SELECT backbone, CAST(embedded_at AS DATE) AS d, count(*) AS n,
+    avg(sqrt(list_sum(list_transform(features, lambda x: x::DOUBLE * x::DOUBLE)))) AS nm
+  FROM valid GROUP BY backbone, d
+)
+SELECT norms.backbone, norms.d AS embedded_day, n AS rows, nm AS mean_norm, s AS mean_shift
+FROM norms JOIN shift ON norms.backbone = shift.backbone AND norms.d = shift.d
+"""

@@ -237,6 +237,26 @@ def delay_by_day_of_week(raw: DataFrame) -> DataFrame:
         F.avg((F.col("arr") >= LATE_MINUTES).cast("double")).alias("late_arrival_share"))
 
 
+def scheduled_departure_hour() -> Column:
+    """Hour 0-23 of the scheduled departure (hhmm, 0-2400, minutes below 60; 2400 is 0), else null."""
+    t = int_or_null("crs_dep_time")
+    ok = (t >= 0) & (t <= 2400) & (t % 100 < 60)
+    return F.when(ok, (F.floor(t / 100) % 24).cast("int"))
+
+
+def delay_by_departure_hour(raw: DataFrame) -> DataFrame:
+    """Mean delays, flight count and late-departure share per scheduled departure hour.
+
+    Shows how delay builds up through the day; lines with a missing or
+    impossible scheduled time form the null group.
+    """
+    v = valid_lines(raw)
+    return v.groupBy(scheduled_departure_hour().alias("dep_hour")).agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("dep").alias("avg_dep_delay"),
+        F.avg("arr").alias("avg_arr_delay"),
+        F.avg((F.col("dep") >= LATE_MINUTES).cast("double")).alias("late_departure_share"))
+
+
 def delay_by_origin(raw: DataFrame) -> DataFrame:
     v = valid_lines(raw)
     taxi = trim_ctl("taxi_out")

@@ -96,6 +96,16 @@ SELECT CASE WHEN {_m(_t('day_of_week'), '-?[0-9]+')} THEN TRY_CAST({_t('day_of_w
 FROM v WHERE is_valid GROUP BY 1
 """
 
+_CRS_DEP = f"CASE WHEN {_m(_t('crs_dep_time'), '-?[0-9]+')} THEN TRY_CAST({_t('crs_dep_time')} AS INTEGER) END"
+
+DELAY_BY_DEPARTURE_HOUR_SQL = _LINES + f"""
+, h AS (SELECT *, {_CRS_DEP} AS t FROM v WHERE is_valid)
+SELECT CASE WHEN t BETWEEN 0 AND 2400 AND t % 100 < 60 THEN CAST((t // 100) % 24 AS INTEGER) END AS dep_hour,
+  count(*) AS flights, avg(dep) AS avg_dep_delay, avg(arr) AS avg_arr_delay,
+  avg(CASE WHEN dep >= 15 THEN 1.0 ELSE 0.0 END) AS late_departure_share
+FROM h GROUP BY 1
+"""
+
 DELAY_BY_ORIGIN_SQL = _LINES + f"""
 SELECT u_origin AS origin, count(*) AS flights, avg(dep) AS avg_dep_delay,
   avg(CASE WHEN dep > 15 THEN 1.0 ELSE 0.0 END) AS late_share,

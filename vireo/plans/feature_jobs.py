@@ -84,6 +84,10 @@ def feature_pca_variance(spark: SparkSession, base_dir: str) -> DataFrame:
     return fe.pca_variance(fe.valid_rows(_vectors(spark, base_dir)))
 
 
+def feature_drift_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fe.drift_by_day(fe.valid_rows(_vectors(spark, base_dir)))
+
+
 def kmeans_feature_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return fe.kmeans_clusters(fe.valid_rows(_vectors(spark, base_dir)))
 

@@ -99,6 +99,10 @@ def delay_by_day_of_week(spark: SparkSession, base_dir: str) -> DataFrame:
     return fl.delay_by_day_of_week(_raw(spark, base_dir))
 
 
+def delay_by_departure_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fl.delay_by_departure_hour(_raw(spark, base_dir))
+
+
 def delay_by_origin(spark: SparkSession, base_dir: str) -> DataFrame:
     return fl.delay_by_origin(_raw(spark, base_dir))
 
