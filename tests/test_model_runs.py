@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from compare import assert_matches_sql, rows_of_spark
@@ -62,3 +63,20 @@ def test_latest_prediction(spark, scale):
     base = scale_dir(scale)
     df = mr.latest_prediction(read_table(spark, base, "scored_images"))
     assert_matches_sql(df, base, sql.LATEST_PREDICTION_SQL)
+
+
+def test_auc_by_group_matches_pairwise_count(spark):
+    # Made-up scores with heavy ties, two groups and more slices than distinct scores in one group.
+    rng = np.random.default_rng(7)
+    rows = []
+    for group, n in (("a", 400), ("b", 37)):
+        scores = np.round(rng.random(n), 1 if group == "a" else 3)
+        labels = (rng.random(n) < scores).astype(int)
+        rows += [(group, float(s), int(y)) for s, y in zip(scores, labels)]
+    df = spark.createDataFrame(rows, "g string, score double, label int")
+    got = {r["g"]: r["auc"] for r in mr.auc_by_group(df, ["g"], slices=16).collect()}
+    for group in ("a", "b"):
+        pos = np.array([s for g, s, y in rows if g == group and y == 1])
+        neg = np.array([s for g, s, y in rows if g == group and y == 0])
+        wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
+        assert got[group] == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)

@@ -99,20 +99,22 @@ def auc_by_group(rows: DataFrame, by: list[str], score: str = "score", label: st
     AUC = sum over positives of (negatives scored lower + half the negatives
     scored equal) / (P * N). Rows are first reduced to one row per distinct
     score; the running count of negatives is then a distributed prefix sum:
-    scores are range-partitioned into ordered slices, each slice sums its own
-    prefix, and a small per-slice table supplies the offset of earlier slices.
-    No group is ever gathered into a single task.
+    scores are cut into ordered slices at approximate quantiles, each slice
+    sums its own prefix, and a small per-slice table supplies the offset of
+    earlier slices. The slice is a pure function of the score, so both uses of
+    it agree however often the rows are recomputed. No group is ever gathered
+    into a single task.
     """
     per_score = rows.groupBy(*by, F.col(score).alias("score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    ranged = (per_score.repartitionByRange(slices, *by, "score")
-              .withColumn("slice", F.spark_partition_id()))
-    slice_neg = ranged.groupBy(*by, "slice").agg(F.sum("neg").alias("slice_neg"))
+    cuts = score_cuts(rows.select(F.col(score).alias("score")), slices)
+    sliced = per_score.withColumn("slice", slice_of(F.col("score"), cuts))
+    slice_neg = sliced.groupBy(*by, "slice").agg(F.sum("neg").alias("slice_neg"))
     before = Window.partitionBy(*by).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slice_neg.select(*by, "slice",
                                F.coalesce(F.sum("slice_neg").over(before), F.lit(0)).alias("neg_offset"))
     within = Window.partitionBy(*by, "slice").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    prefixed = ranged.withColumn("neg_below", F.coalesce(F.sum("neg").over(within), F.lit(0)))
+    prefixed = sliced.withColumn("neg_below", F.coalesce(F.sum("neg").over(within), F.lit(0)))
     joined = prefixed.join(offsets, [*by, "slice"])
     wins = F.col("pos") * (F.col("neg_below") + F.col("neg_offset") + F.col("neg") / 2.0)
     totals = joined.groupBy(*by).agg(
@@ -122,6 +124,24 @@ def auc_by_group(rows: DataFrame, by: list[str], score: str = "score", label: st
     return totals.select(*by, "positives", "negatives", auc.alias("auc"))
 
 
+def score_cuts(scores: DataFrame, slices: int) -> list[float]:
+    """Up to ``slices - 1`` increasing cut points at approximate score quantiles (one small job)."""
+    if slices <= 1:
+        return []
+    probs = [i / slices for i in range(1, slices)]
+    found = scores.where(F.col("score").isNotNull() & ~F.isnan("score")).approxQuantile(
+        "score", probs, 1.0 / (4 * slices))
+    return sorted(set(found))
+
+
+def slice_of(score: Column, cuts: list[float]) -> Column:
+    """Number of cut points below ``score``: 0 .. len(cuts), increasing with the score."""
+    out = F.lit(0)
+    for cut in cuts:
+        out = out + (score > F.lit(cut)).cast("int")
+    return out
+
+
 def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
     """Reliability table: mean predicted REAL probability vs observed REAL share per bin."""
     rows = distinct_labelled(scored, need_probability=True).withColumn("p", p_real())
