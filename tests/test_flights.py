@@ -19,6 +19,7 @@ CASES = [
     ("route_delay_top", fl.route_delay_top, sql.ROUTE_DELAY_TOP_SQL),
     ("cancellation_rate", fl.cancellation_rate_by_carrier_month, sql.CANCELLATION_RATE_SQL),
     ("on_time_rate", fl.on_time_rate_by_carrier_month, sql.ON_TIME_RATE_SQL),
+    ("carrier_route_share", fl.carrier_route_share, sql.CARRIER_ROUTE_SHARE_SQL),
     ("carrier_rank", fl.carrier_rank_within_month, sql.CARRIER_RANK_SQL),
     ("worst_day", fl.worst_day_per_month, sql.WORST_DAY_SQL),
     ("rolling_7day", fl.rolling_7day_dep_delay_by_origin, sql.ROLLING_7DAY_SQL),

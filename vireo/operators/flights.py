@@ -297,6 +297,31 @@ def cancellation_rate_by_carrier_month(raw: DataFrame) -> DataFrame:
             .withColumn("cancel_rate", F.col("cancelled") / F.col("scheduled")))
 
 
+def carrier_route_share(raw: DataFrame) -> DataFrame:
+    """Each carrier's share of the scheduled flights on a route, per year and month.
+
+    Scheduled lines are non-header lines with a four-digit year, a numeric
+    month and a cancellation flag of 0 or 1 (cancelled flights count: they
+    were scheduled). Lines are counted per carrier first, so the window over
+    a route and month only sees one row per carrier, however busy the route.
+    ``carrier_rank`` is 1 for the carrier with the most flights; ties share it.
+    """
+    scheduled = (~is_header() & has_valid_year() & full_match(trim_ctl("month"), UNSIGNED_INT_RE)
+                 & trim_ctl("cancelled").isin("0", "1"))
+    keyed = raw.where(scheduled).select(
+        year_value(), month_value(), upper_trim("origin").alias("origin"), upper_trim("dest").alias("dest"),
+        upper_trim("unique_carrier").alias("carrier"))
+    per_carrier = (keyed.where(F.col("origin").isNotNull() & F.col("dest").isNotNull() & F.col("carrier").isNotNull())
+                   .groupBy("year", "month", "origin", "dest", "carrier")
+                   .agg(F.count(F.lit(1)).alias("flights")))
+    route = Window.partitionBy("year", "month", "origin", "dest")
+    return per_carrier.select(
+        "year", "month", "origin", "dest", "carrier", "flights",
+        F.sum("flights").over(route).alias("route_flights"),
+        (F.col("flights") / F.sum("flights").over(route)).alias("share"),
+        F.rank().over(route.orderBy(F.col("flights").desc())).cast("int").alias("carrier_rank"))
+
+
 def on_time_rate_by_carrier_month(raw: DataFrame) -> DataFrame:
     v = valid_lines(raw).where((trim_ctl("cancelled") == "0") & (trim_ctl("diverted") == "0"))
     return (v.groupBy(upper_trim("unique_carrier").alias("carrier"), F.col("m").alias("month"))

@@ -133,6 +133,20 @@ FROM v WHERE NOT is_header AND {_m('tm', '[0-9]+')} AND tcan IN ('0', '1')
 GROUP BY carrier, m
 """
 
+CARRIER_ROUTE_SHARE_SQL = _LINES + f"""
+, c AS (
+  SELECT y AS year, m AS month, u_origin AS origin, u_dest AS dest, carrier, count(*) AS flights
+  FROM v
+  WHERE NOT is_header AND year4 AND {_m('tm', '[0-9]+')} AND tcan IN ('0', '1')
+    AND u_origin IS NOT NULL AND u_dest IS NOT NULL AND carrier IS NOT NULL
+  GROUP BY y, m, u_origin, u_dest, carrier
+)
+SELECT year, month, origin, dest, carrier, flights,
+  sum(flights) OVER r AS route_flights, flights / sum(flights) OVER r AS share,
+  CAST(rank() OVER (PARTITION BY year, month, origin, dest ORDER BY flights DESC) AS INTEGER) AS carrier_rank
+FROM c WINDOW r AS (PARTITION BY year, month, origin, dest)
+"""
+
 ON_TIME_RATE_SQL = _LINES + """
 SELECT carrier, m AS month, count(*) AS flights, count(*) FILTER (WHERE arr < 15) AS on_time,
   count(*) FILTER (WHERE arr < 15) / count(*) AS on_time_rate

@@ -115,6 +115,10 @@ def cancellation_rate_by_carrier_month(spark: SparkSession, base_dir: str) -> Da
     return fl.cancellation_rate_by_carrier_month(_raw(spark, base_dir))
 
 
+def carrier_route_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fl.carrier_route_share(_raw(spark, base_dir))
+
+
 def on_time_rate_by_carrier_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return fl.on_time_rate_by_carrier_month(_raw(spark, base_dir))
 
