@@ -152,23 +152,30 @@ def label_distribution(vectors: DataFrame) -> DataFrame:
 def pca_variance(valid: DataFrame, components: int = 10) -> DataFrame:
     """Eigenvalues of the sample covariance matrix, largest first, with their shares.
 
-    MLlib's PCA builds the covariance from a tree-aggregated Gramian (one
-    ``width x width`` matrix per task, never the rows) and reports each
-    component's share of the total variance; the trace comes from the
-    per-dimension variances, so ``variance = share * trace``.
+    The covariance is built on the executors: MLlib's correlation matrix comes
+    from a tree-aggregated Gramian (one ``width x width`` matrix per task, never
+    the rows), and is rescaled by the per-dimension standard deviations from
+    ``Summarizer``. Only that ``width x width`` matrix reaches the driver, where
+    LAPACK's symmetric eigensolver (``numpy.linalg.eigvalsh``) takes its
+    eigenvalues, far faster than a JVM-side SVD of the same matrix. A dimension
+    with zero variance has zero covariance with every other.
     """
-    from pyspark.ml.feature import PCA
+    import numpy as np
+    from pyspark.ml.stat import Correlation
 
     vecs = as_vector(valid).select("vec")
-    k = min(components, FEATURE_WIDTH)
-    model = PCA(k=k, inputCol="vec", outputCol="pc").fit(vecs)
-    shares = [float(v) for v in model.explainedVariance.toArray()]
-    trace = (vecs.agg(Summarizer.variance(F.col("vec")).alias("v"))
-             .select(F.aggregate(vector_to_array("v"), F.lit(0.0), lambda acc, x: acc + x)).first()[0])
+    corr = Correlation.corr(vecs, "vec").first()[0].toArray()
+    variances = vecs.agg(Summarizer.variance(F.col("vec")).alias("v")).first()[0].toArray()
+    sd = np.sqrt(np.maximum(variances, 0.0))
+    scale = np.outer(sd, sd)
+    cov = np.where(scale > 0, np.nan_to_num(corr) * scale, 0.0)
+    eig = np.linalg.eigvalsh(cov)[::-1]
+    trace = float(np.sum(variances))
     rows, total = [], 0.0
-    for i, share in enumerate(shares):
+    for i, value in enumerate(eig[:min(components, len(eig))]):
+        share = float(value) / trace
         total += share
-        rows.append((i + 1, share * trace, share, total))
+        rows.append((i + 1, float(value), share, total))
     return valid.sparkSession.createDataFrame(
         rows, "component int, variance double, explained_ratio double, cumulative_ratio double")
 
