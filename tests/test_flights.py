@@ -34,3 +34,12 @@ CASES = [
 def test_report_matches_sql(spark, scale, name, build, statement):
     base = scale_dir(scale)
     assert_matches_sql(build(read_table(spark, base, "flight_records")), base, statement)
+
+
+def test_scheduled_departure_hour_edges(spark):
+    # Made-up scheduled times: padding, midnight as 2400, impossible minutes, signs and junk.
+    cases = [(" 0005\t", 0), ("2400", 0), ("2359", 23), ("1230", 12), ("2460", None), ("1275", None),
+             ("-5", None), ("+5", None), ("NA", None), ("", None), (None, None), ("99999999999", None)]
+    df = spark.createDataFrame([(t,) for t, _ in cases], "crs_dep_time string")
+    got = [r[0] for r in df.select(fl.scheduled_departure_hour()).collect()]
+    assert got == [want for _, want in cases]
