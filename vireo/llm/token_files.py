@@ -10,23 +10,56 @@ touching the rest.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vireo.llm import words
 
-#: Words whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 2_000_000
+#: Words, and parts of words, whose ids a worker remembers; beyond that it starts anew.
+REMEMBERED_WORDS, REMEMBERED_PARTS = 2_000_000, 400_000
 
 TOKEN_SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, tokens array<int>"
 
 
+#: Letters, digits and signs up to U+024F, which lower-casing and composition treat alike everywhere; no special tokens.
+PLAIN = regex.compile(r"(?:(?!<\|)[\x21-\x7E\xA1-\xAC\xAE-\u012F\u0131-\u024F])+")
+UNUSUAL = regex.compile(r"[^\n\x21-\x7E\xA1-\xAC\xAE-\u012F\u0131-\u024F]|<\|")
+#: Bits that hold a word's number of ids.
+SIZE_BITS = 24
+
+
+def _byte_letters() -> dict[int, str]:
+    """Each plain character as byte-level tokenizers write it: a printable letter for each of its UTF-8 bytes."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = (b for b in range(256) if b not in printable)
+    letters = {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
+    return {c: "".join(letters[b] for b in chr(c).encode()) for c in range(0x250)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
+def _part_pattern(tokenizer: dict) -> regex.Pattern | None:
+    """The pattern by which a lower-casing byte-level tokenizer splits lines of words, or None for any other kind."""
+    steps = [n["type"] for n in (tokenizer["normalizer"] or {}).get("normalizers", [])]
+    split = (tokenizer["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if steps != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in split] != ["Split", "ByteLevel"]:
+        return None
+    first, second = split
+    if (first["behavior"], first["invert"], second["add_prefix_space"], second["use_regex"]) != ("Removed", True, False, False):
+        return None
+    return regex.compile(f"\n|{first['pattern']['Regex']}")
+
+
 class WordEncoder:
     """Encodes whole texts by looking up each distinct word once.
 
@@ -39,49 +72,72 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.parts: dict[str, list[int]] = {}
+        self.split = _part_pattern(json.loads(self.tokenizer.to_str()))
         self.forget()
 
     def forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)  # word hashes, ascending
-        self.at = np.zeros(0, np.int64)  # where a word's ids begin in ids
-        self.size = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.int32)
+        self.table = words.WordTable()  # where a word's ids begin in ids, and how many there are
+        self.ids, self.used = np.zeros(1 << 20, np.int32), 0
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        if len(self.known) + len(texts) > REMEMBERED_WORDS:
-            self.forget()
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encoded = self.encode_words(texts)
         size = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        at = len(self.ids) + np.cumsum(size) - size
-        flat = np.fromiter((i for ids in encoded for i in ids), np.int32, int(size.sum()))
-        order = np.argsort(known := np.concatenate([self.known, hashes]), kind="stable")
-        self.known = known[order]
-        self.at = np.concatenate([self.at, at])[order]
-        self.size = np.concatenate([self.size, size])[order]
-        self.ids = np.concatenate([self.ids, flat])
-
-    def _missing(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.known):
-            return np.ones(len(hashes), dtype=bool)
-        spot = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        return self.known[spot] != hashes
+        flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(size.sum()))
+        if self.used + len(flat) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(flat), len(self.ids)), np.int32)])
+        self.ids[self.used:self.used + len(flat)] = flat
+        self.table.add(hashes, (self.used + np.cumsum(size) - size << SIZE_BITS) + size)
+        self.used += len(flat)
+
+    def encode_words(self, texts: list[str]) -> list[list[int]]:
+        """The ids of each word. Plain Latin words are split here, and only the parts not seen before reach the model."""
+        if self.split is None:
+            return self._encode_whole(texts)
+        if len(self.parts) > REMEMBERED_PARTS:
+            self.parts.clear()
+        joined = "\n".join(texts)
+        others = [k for k, t in enumerate(texts) if not PLAIN.fullmatch(t)] if UNUSUAL.search(joined) else []
+        if others:
+            kept = texts.copy()
+            for k in others:
+                kept[k] = ""
+            joined = "\n".join(kept)
+        parts = self.split.findall(joined.lower())
+        known, tokenize = self.parts, self.tokenizer.model.tokenize
+        for part in set(parts).difference(known, "\n"):
+            known[part] = [t.id for t in tokenize(part.translate(BYTE_LETTERS))]
+        out, own = [], []
+        for part in parts:
+            if part == "\n":
+                out.append(own)
+                own = []
+            else:
+                own = own + known[part] if own else known[part]
+        out.append(own)
+        for k, ids in zip(others, self._encode_whole([texts[k] for k in others])):
+            out[k] = ids
+        return out
+
+    def _encode_whole(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, block: words.Words, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a block, ``end_id`` after each, and each text's number of ids."""
         distinct, first, inverse = np.unique(block.hashes, return_index=True, return_inverse=True)
-        if self._missing(distinct).any():
-            if len(self.known) + len(distinct) > REMEMBERED_WORDS:
-                self.forget()
-            new = np.flatnonzero(self._missing(distinct))
+        if len(self.table.hashes) + len(distinct) > REMEMBERED_WORDS:
+            self.forget()
+        new = self.table.missing(distinct)
+        if len(new):
             raw = block.data.tobytes()
-            self._learn(distinct[new], [raw[a:b].decode("utf-8", "replace") for a, b in
+            self._learn(distinct[new], [raw[a:b].decode() for a, b in
                                         zip(block.starts[first[new]].tolist(), block.ends[first[new]].tolist())])
-        spot = np.searchsorted(self.known, distinct)[inverse]
-        size = self.size[spot]
+        found = self.table.find(distinct)[inverse]
+        at, size = found >> SIZE_BITS, found & ((1 << SIZE_BITS) - 1)
         after = np.concatenate([[0], np.cumsum(size)])
         lengths = after[block.bounds[1:]] - after[block.bounds[:-1]] + 1
         out = np.full(int(lengths.sum()), end_id, dtype=np.int32)
-        shift = self.at[spot] - after[:-1]
+        shift = at - after[:-1]
         body = np.ones(len(out), dtype=bool)
         body[np.cumsum(lengths) - 1] = False
         out[body] = self.ids[np.arange(after[-1]) + np.repeat(shift, size)]

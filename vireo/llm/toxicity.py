@@ -21,6 +21,8 @@ from vireo.llm import words
 from vireo.llm.samples import labelled_sample, logistic_fit
 from vireo.llm.storage import stored
 
+#: Words that a worker remembers; beyond that it starts anew.
+REMEMBERED_WORDS = 2_000_000
 #: Terms shorter than this match as written only.
 FUZZY_LETTERS = 5
 #: Hits this many words apart strengthen each other; quotation marks are looked for as far.
@@ -91,27 +93,25 @@ class Lexicon:
 
     terms: list[str]
     weights: list[float]
-    known: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64), repr=False)
-    values: np.ndarray = field(default_factory=lambda: np.zeros(0), repr=False)
+    known: words.WordTable = field(default_factory=words.WordTable, repr=False)
     trie: LexiconTrie | None = field(default=None, repr=False)
 
     def weigh(self, block: words.Words) -> np.ndarray:
         """The weight of every word of a block, 0 for most."""
         self.trie = self.trie or LexiconTrie(self.terms)
         distinct, first, inverse = np.unique(block.hashes, return_index=True, return_inverse=True)
-        if len(self.known) > 2_000_000:
-            self.known, self.values = self.known[:0], self.values[:0]
-        spot = np.minimum(np.searchsorted(self.known, distinct), max(len(self.known) - 1, 0))
-        new = np.flatnonzero(self.known[spot] != distinct) if len(self.known) else np.arange(len(distinct))
+        if len(self.known.hashes) > REMEMBERED_WORDS:
+            self.known = words.WordTable()
+        new = self.known.missing(distinct)
         if len(new):
-            raw, values = block.data.tobytes(), np.zeros(len(new))
-            for k, (a, b) in enumerate(zip(block.starts[first[new]].tolist(), block.ends[first[new]].tolist())):
+            raw, places = block.data.tobytes(), []
+            for a, b in zip(block.starts[first[new]].tolist(), block.ends[first[new]].tolist()):
                 term, distance = self.trie.match(raw[a:b].decode("utf-8", "replace").lower())
-                if term >= 0:
-                    values[k] = self.weights[term] * (MISSPELLED if distance else 1.0)
-            order = np.argsort(known := np.concatenate([self.known, distinct[new]]), kind="stable")
-            self.known, self.values = known[order], np.concatenate([self.values, values])[order]
-        return self.values[np.searchsorted(self.known, distinct)][inverse]
+                places.append(2 * (term + 1) + distance)
+            self.known.add(distinct[new], np.array(places))
+        place = self.known.find(distinct)
+        weights = np.array([0.0, *self.weights])[place >> 1] * np.where(place & 1, MISSPELLED, 1.0)
+        return weights[inverse]
 
 
 def _quoted(block: words.Words, k: int, text: int) -> bool:

@@ -160,3 +160,25 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     fresh[1:] = (values[1:] != values[:-1]) | (owners[1:] != owners[:-1])
     values, owners = values[fresh], owners[fresh]
     return values, np.searchsorted(owners, np.arange(len(words) + 1))
+
+
+class WordTable:
+    """A number for each word hash seen so far; ascending, so that whole blocks are looked up at once."""
+
+    def __init__(self):
+        self.hashes = np.zeros(0, np.uint64)
+        self.values = np.zeros(0, np.int64)
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        """Positions in ``hashes`` (ascending) that the table doesn't have."""
+        if not len(self.hashes):
+            return np.arange(len(hashes))
+        spot = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.flatnonzero(self.hashes[spot] != hashes)
+
+    def add(self, hashes: np.ndarray, values: np.ndarray) -> None:
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.values = np.insert(self.hashes, at, hashes), np.insert(self.values, at, values)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        return self.values[np.searchsorted(self.hashes, hashes)]
