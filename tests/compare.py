@@ -12,6 +12,11 @@ TABLES = ["flight_records", "image_archives", "image_files", "image_vectors", "s
           "classifier_weights", "documents"]
 
 
+def scale_dir(name: str) -> str:
+    """One of the folders of test tables below TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLES:

@@ -6,14 +6,6 @@ import pytest
 from vireo.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def scale_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     folder = tempfile.mkdtemp(prefix="vireo-tests-")

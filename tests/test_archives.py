@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from conftest import scale_dir
+from compare import scale_dir
 from vireo.operators import archives as ar
 from vireo.plans import archive_jobs as aj
 from vireo.sources.archives import scan_archives

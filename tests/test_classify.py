@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_matches_sql, duck, rows_of_spark
-from conftest import scale_dir
+from compare import scale_dir
 from vireo.operators import classify as cl
 from vireo.operators import classify_sql as sql
 from vireo.operators import features as fe

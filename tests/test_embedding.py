@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from conftest import scale_dir
+from compare import scale_dir
 from onnx_pool import pool_model
 from vireo.operators import embedding as em
 from vireo.operators import pictures as pc

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_matches_sql, duck, rows_of_spark, same_rows
-from conftest import scale_dir
+from compare import scale_dir
 from vireo.operators import features as fe
 from vireo.operators import features_sql as sql
 from vireo.operators import neighbors as nb

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_matches_sql, duck
-from conftest import scale_dir
+from compare import scale_dir
 from vireo.operators import flights as fl
 from vireo.operators import flights_sql as sql
 from vireo.sources.tables import read_table

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from compare import assert_matches_sql, rows_of_spark
-from conftest import scale_dir
+from compare import scale_dir
 from vireo.operators import model_runs as mr
 from vireo.operators import model_runs_sql as sql
 from vireo.sources.tables import read_table

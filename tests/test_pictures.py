@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import scale_dir
+from compare import scale_dir
 from vireo.functions import pictures as px
 from vireo.operators import pictures as pc
 from vireo.plans import archive_jobs as aj

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_matches_sql, rows_of_spark, same_rows
-from conftest import scale_dir
+from compare import scale_dir
 from vireo.streaming import jobs as sj
 from vireo.streaming import jobs_sql as sql
 

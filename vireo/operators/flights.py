@@ -22,13 +22,6 @@ from vireo.functions.text import (
 )
 from vireo.sources.tables import FLIGHT_FIELDS
 
-INT_FIELDS = [
-    "year", "month", "day_of_month", "day_of_week", "dep_time", "crs_dep_time",
-    "arr_time", "crs_arr_time", "flight_num", "actual_elapsed_time",
-    "crs_elapsed_time", "air_time", "distance", "taxi_in", "taxi_out",
-    "carrier_delay", "weather_delay", "nas_delay", "security_delay",
-    "late_aircraft_delay",
-]
 CAUSE_FIELDS = ["carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay"]
 LATE_MINUTES = 15
 
@@ -179,7 +172,7 @@ def typed_flights(raw: DataFrame) -> DataFrame:
     for name in ["year", "month", "day_of_month", "day_of_week", "dep_time", "crs_dep_time",
                  "arr_time", "crs_arr_time"]:
         out.append(int_or_null(name).alias(name))
-    out.append(upper_trim("unique_carrier").alias("carrier"))
+    out.append(_upper_text_or_null("unique_carrier").alias("carrier"))
     out.append(int_or_null("flight_num").alias("flight_num"))
     out.append(_text_or_null("tail_num").alias("tail_num"))
     for name in ["actual_elapsed_time", "crs_elapsed_time", "air_time"]:

@@ -187,6 +187,8 @@ def latest_per_run_and_image(scored: DataFrame) -> DataFrame:
 def run_agreement(scored: DataFrame) -> DataFrame:
     """For each pair of runs: pictures both scored and how many got the same prediction.
 
+    Runs without a common picture are listed too, with a null share.
+
     Each picture's runs are summarised as one sorted signature (one entry per
     run, so bounded by the number of runs); pictures with equal signatures are
     counted together, and run pairs are expanded per distinct signature only.
@@ -206,6 +208,10 @@ def run_agreement(scored: DataFrame) -> DataFrame:
     out = expanded.groupBy(F.col("p.run_a").alias("run_a"), F.col("p.run_b").alias("run_b")).agg(
         F.sum("images").alias("shared"),
         F.sum(F.when(F.col("p.same"), F.col("images")).otherwise(0)).alias("agree"))
+    runs = scored.agg(F.sort_array(F.collect_set("model_run")).alias("runs"))  # one short name for each model
+    every = F.flatten(F.transform("runs", lambda a: F.transform(
+        F.filter("runs", lambda b: b > a), lambda b: F.struct(a.alias("run_a"), b.alias("run_b")))))
+    out = runs.select(F.explode(every).alias("p")).select("p.*").join(out, ["run_a", "run_b"], "left").fillna(0, ["shared", "agree"])
     return out.withColumn("agree_share", F.when(F.col("shared") > 0, F.col("agree") / F.col("shared")))
 
 

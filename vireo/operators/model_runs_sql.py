@@ -86,12 +86,16 @@ SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
 
 RUN_AGREEMENT_SQL = """
 WITH d AS (SELECT DISTINCT * FROM scored_images),
-l AS (SELECT model_run, image_id, arg_max(prediction, scored_at) AS prediction FROM d GROUP BY model_run, image_id)
-SELECT a.model_run AS run_a, b.model_run AS run_b, count(*) AS shared,
-  count(*) FILTER (WHERE a.prediction = b.prediction) AS agree,
-  count(*) FILTER (WHERE a.prediction = b.prediction) / count(*) AS agree_share
-FROM l a JOIN l b ON a.image_id = b.image_id AND a.model_run < b.model_run
-GROUP BY a.model_run, b.model_run
+l AS (SELECT model_run, image_id, arg_max(prediction, scored_at) AS prediction FROM d GROUP BY model_run, image_id),
+r AS (SELECT DISTINCT model_run FROM d),
+c AS (
+  SELECT a.model_run AS run_a, b.model_run AS run_b, count(*) AS shared,
+    count(*) FILTER (WHERE a.prediction = b.prediction) AS agree
+  FROM l a JOIN l b ON a.image_id = b.image_id AND a.model_run < b.model_run
+  GROUP BY a.model_run, b.model_run)
+SELECT a.model_run AS run_a, b.model_run AS run_b, coalesce(c.shared, 0) AS shared, coalesce(c.agree, 0) AS agree,
+  c.agree / c.shared AS agree_share
+FROM r a JOIN r b ON a.model_run < b.model_run LEFT JOIN c ON c.run_a = a.model_run AND c.run_b = b.model_run
 """
 
 MISCLASSIFIED_SQL = _WITH_P + """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from vireo.operators import features as fe
 from vireo.operators import neighbors as nb
-from vireo.session import run_folder
+from vireo.session import current_version, new_version, run_folder, source_key
 from vireo.sources.tables import read_table, write_parquet
 
+LOG = logging.getLogger(__name__)
+
 
 def _vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "image_vectors")
@@ -42,7 +45,12 @@ def feature_profile(spark: SparkSession, table: DataFrame, preview_rows: int = 3
 
 
 def profile_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feature_profile(spark, _vectors(spark, base_dir)).labels
+    """Logs row count, columns and a preview of the feature table; returns the label counts."""
+    profile = feature_profile(spark, _vectors(spark, base_dir))
+    for name in ("row_count", "schema", "preview"):
+        for row in getattr(profile, name).collect():  # one row, one for each column, and three
+            LOG.info("%s: %s", name, row.asDict())
+    return profile.labels
 
 
 def validate_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,8 +72,9 @@ def merge_into_table(spark: SparkSession, table_path: str | None, batch: DataFra
 
 
 def merge_feature_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = run_folder(spark, "merge_feature_batches")
-    return merge_into_table(spark, None, _vectors(spark, base_dir), f"{folder}/current")
+    """Merges the delivered rows into the standing feature table of their source; a repeated run changes nothing."""
+    table = f"current_features-{source_key(base_dir)}"
+    return merge_into_table(spark, current_version(spark, table), _vectors(spark, base_dir), new_version(spark, table))
 
 
 def feature_column_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -153,9 +153,3 @@ def delay_percentiles_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinct_aircraft_by_carrier_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return fl.distinct_aircraft_by_carrier_approx(_raw(spark, base_dir))
-
-
-def best_departure_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The month with the lowest mean departure delay over the 2000s files."""
-    report = fl.flight_delay_report(fl.from_2000s_files(_raw(spark, base_dir)))
-    return report.where(F.col("is_min_dep")).select("month", "avg_dep_delay", "avg_arr_delay")

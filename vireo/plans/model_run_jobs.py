@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vireo.operators import model_runs as mr
-from vireo.session import run_folder
+from vireo.session import new_version, source_key
 from vireo.sources.tables import read_table, write_parquet
 
 
@@ -47,9 +47,9 @@ def misclassified_images_report(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def latest_prediction_per_image(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current prediction per picture, written as a table that replaces the earlier one."""
-    out = f"{run_folder(spark, 'latest_prediction_per_image')}/current_predictions"
-    write_parquet(mr.latest_prediction(_scored(spark, base_dir)), out, mode="overwrite")
+    """Current prediction per picture, written as the new version of a standing table."""
+    out = new_version(spark, f"current_predictions-{source_key(base_dir)}")
+    write_parquet(mr.latest_prediction(_scored(spark, base_dir)), out)
     return spark.read.parquet(out)
 
 

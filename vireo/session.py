@@ -7,7 +7,7 @@ executor can read what another one wrote and a lost executor loses nothing.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import time
 import uuid
@@ -75,15 +75,22 @@ def local_path(uri: str) -> str | None:
     return uri
 
 
-def path_exists(spark: SparkSession, uri: str) -> bool:
-    """Whether a path exists, asked through Hadoop's file system for any URI."""
-    plain = local_path(uri)
-    if plain is not None:
-        return os.path.exists(plain)
+def new_version(spark: SparkSession, table: str) -> str:
+    """A folder for the next version of a standing table; earlier versions stay readable."""
+    return f"{checkpoint_root(spark)}/vireo/tables/{table}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def current_version(spark: SparkSession, table: str) -> str | None:
+    """The folder of the newest version that was written completely, or None."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(uri)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/vireo/tables/{table}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((f.getPath().getParent().toString() for f in found or ()), default=None)
+
+
+def source_key(base_dir: str) -> str:
+    """A short name for a folder of source tables, so that each has standing tables of its own."""
+    return hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
 def model_folder(spark: SparkSession, name: str) -> str:
