@@ -127,9 +127,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 4000,
     if len(set(signs.tolist())) < 2:
         share = (1 + (signs == 1).sum()) / (2 + len(signs))
         return QualityModel(np.zeros((1 << BITS) + 1), np.zeros(1 << BITS), (0.0, float(np.log(share / (1 - share)))))
-    fold, unseen = np.arange(len(rows)) % 3, np.zeros(len(rows))
-    for k in range(3):
-        train, test = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
+    fold, unseen = np.zeros(len(rows), dtype=int), np.zeros(len(rows))
+    for sign in (1, -1):
+        fold[signs == sign] = np.arange((signs == sign).sum()) % 3
+    for k in np.unique(fold):
+        test = np.flatnonzero(fold == k)
+        train = np.flatnonzero(fold != k)
+        if len(set(signs[train].tolist())) < 2:  # too few texts to leave any out
+            train = np.arange(len(rows))
         ratios = _log_ratios([rows[i] for i in train], signs[train])
         weights = _hinge_fit([rows[i] for i in train], signs[train], ratios, cost, rounds)
         bounds = np.cumsum([0, *(len(rows[i]) for i in test)])

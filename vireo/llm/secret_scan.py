@@ -98,7 +98,7 @@ def labelled_strings(docs: DataFrame, rows: int = 2000) -> DataFrame:
     return random.union(plain)
 
 
-def find_secrets(docs: DataFrame, samples: DataFrame, min_ratio: float = 0.6) -> DataFrame:
+def find_secrets(docs: DataFrame, samples: DataFrame, min_ratio: float = 1.3) -> DataFrame:
     """``doc_id`` and ``secrets``, all secrets of the whole text, for every row of ``docs``.
 
     A secret has ``start`` and ``end`` (code points, end exclusive), ``kind``,

@@ -116,9 +116,11 @@ class Lexicon:
 
 def _quoted(block: words.Words, k: int, text: int) -> bool:
     """Whether word ``k`` stands between an opening and a closing quotation mark within the context window."""
-    low, high = max(k - CONTEXT, block.bounds[text]), min(k + CONTEXT, block.bounds[text + 1] - 1)
-    before = block.data[block.starts[low]:block.starts[k]].tobytes().decode("utf-8", "replace")
-    after = block.data[block.ends[k]:block.ends[high] + 3].tobytes().decode("utf-8", "replace")
+    low, high = k - CONTEXT, k + CONTEXT
+    begin = block.offsets[text] if low <= block.bounds[text] else block.ends[low - 1]
+    end = block.offsets[text + 1] if high >= block.bounds[text + 1] - 1 else block.starts[high + 1]
+    before = block.data[begin:block.starts[k]].tobytes().decode("utf-8", "replace")
+    after = block.data[block.ends[k]:end].tobytes().decode("utf-8", "replace")
     opened = max((before.rfind(q) for q in OPENING), default=-1)
     closes = [after.find(q) for q in CLOSING if q in after]
     if opened < 0 or not closes:

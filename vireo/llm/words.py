@@ -61,6 +61,7 @@ class Words:
     """The words of some consecutive texts; text ``i`` has words ``bounds[i]:bounds[i + 1]``."""
 
     first: int
+    offsets: np.ndarray  # of the texts in data
     bounds: np.ndarray
     hashes: np.ndarray
     starts: np.ndarray
@@ -122,7 +123,7 @@ def _words(raw: np.ndarray, offsets: np.ndarray, first: int, separators: np.ndar
     closes[cut - 1] = inside[cut - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     folded = fold[raw]
-    return Words(first, np.searchsorted(starts, offsets), span_hashes(folded, starts, ends), starts, ends, folded)
+    return Words(first, offsets, np.searchsorted(starts, offsets), span_hashes(folded, starts, ends), starts, ends, folded)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
