@@ -23,8 +23,8 @@ CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
 #: A match is of the first kind whose pattern fits it whole.
 KINDS = {"email": EMAIL, "date": DATE, "address": ADDRESS, "phone": PHONE, "card": CARD}
 PERSONAL = "|".join(KINDS.values())
-#: Every kind has one of these characters; texts without them, most of a corpus, are passed on at once.
-HINT = "[0-9@]"
+#: Every kind has an @ or seven characters of digits and their separators; most texts have neither and pass at once.
+HINT = "@|[0-9][0-9.() -]{5,}[0-9]"
 
 #: Dates move within this many days from the first one, up to November 2101.
 FIRST_DAY, DAYS = "1900-01-01", (256, 288)

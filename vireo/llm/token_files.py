@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from vireo.llm import words
 
 #: Words, and parts of words, whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED_WORDS, REMEMBERED_PARTS = 2_000_000, 400_000
+REMEMBERED_WORDS, REMEMBERED_PARTS = 2_000_000, 250_000
 
 TOKEN_SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, tokens array<int>"
 

@@ -109,6 +109,7 @@ def buffer_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
         last = min(max(last, first + 1), total)
         yield _words(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], first, separators, fold)
         first = last
+    pa.default_memory_pool().release_unused()  # workers live on between jobs; what one needed shouldn't stay with them
 
 
 def _words(raw: np.ndarray, offsets: np.ndarray, first: int, separators: np.ndarray, fold: np.ndarray) -> Words:
