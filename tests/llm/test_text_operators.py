@@ -9,7 +9,6 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from corpora import ODD, documents, prose
-from pyspark.sql import functions as F
 
 from vireo.llm import benchmark_overlap, exact_duplicates, mixing, ngram_join, token_files
 from vireo.llm.queries import tokenizer_file
