@@ -9,6 +9,8 @@ ones, so records stay linked. Everything is built-in Spark functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ HINT = "@|[0-9][0-9.() -]{5,}[0-9]"
 FIRST_DAY, DAYS = "1900-01-01", (256, 288)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def feistel(left: Column, right: Column, sizes: tuple[Column | int, Column | int], key: str, domain: str) -> Column:
     """A keyed permutation of pairs with ``left`` below ``sizes[0]`` and ``right`` below ``sizes[1]``.
 
@@ -53,13 +60,15 @@ def permuted_digits(digits: Column, key: str, domain: str) -> Column:
     half = F.floor(count / 2).cast("int")
     power = lambda n: F.rpad(F.lit("1"), n + 1, "0").cast("long")
     mixed = feistel(F.substr(digits, F.lit(1), half), F.substr(digits, half + 1), (power(half), power(count - half)), key, domain)
-    return F.concat(F.lpad(mixed["a"].cast("string"), half, "0"), F.lpad(mixed["b"].cast("string"), count - half, "0"))
+    return _once(mixed, lambda m: F.concat(F.lpad(m["a"].cast("string"), half, "0"),
+                                           F.lpad(m["b"].cast("string"), count - half, "0")))
 
 
 def refilled(layout: Column, digits: Column) -> Column:
     """``layout`` with its digits replaced by ``digits``, in order."""
     between = F.split(layout, "[0-9]", -1)
-    return F.array_join(F.transform(between, lambda gap, i: F.concat(gap, F.substr(digits, i + 1, F.lit(1)))), "")
+    return _once(digits, lambda new: F.array_join(
+        F.transform(between, lambda gap, i: F.concat(gap, F.substr(new, i + 1, F.lit(1)))), ""))
 
 
 def luhn_sum(payload: Column) -> Column:
@@ -73,30 +82,33 @@ def luhn_sum(payload: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    digits = F.regexp_replace(value, "[^0-9]", "")
-    payload, check = F.substr(digits, F.lit(1), F.length(digits) - 1), F.substr(digits, F.length(digits), F.lit(1)).cast("int")
-    new = permuted_digits(payload, key, "card")
-    # The check digit keeps its distance from the right one: valid numbers stay valid, others stay invalid.
-    return refilled(value, F.concat(new, F.pmod(check + luhn_sum(payload) - luhn_sum(new), F.lit(10)).cast("string")))
+    def renumbered(digits: Column) -> Column:
+        payload, check = F.substr(digits, F.lit(1), F.length(digits) - 1), F.substr(digits, F.length(digits), F.lit(1)).cast("int")
+        # The check digit keeps its distance from the right one: valid numbers stay valid, others stay invalid.
+        return _once(permuted_digits(payload, key, "card"), lambda new: F.concat(
+            new, F.pmod(check + luhn_sum(payload) - luhn_sum(new), F.lit(10)).cast("string")))
+
+    return refilled(value, _once(F.regexp_replace(value, "[^0-9]", ""), renumbered))
 
 
 def _phone(value: Column, key: str) -> Column:
     country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
     own = F.substr(value, F.length(country) + 1)
-    return F.concat(country, refilled(own, permuted_digits(F.regexp_replace(own, "[^0-9]", ""), key, "phone")))
+    new = _once(F.regexp_replace(own, "[^0-9]", ""), lambda digits: permuted_digits(digits, key, "phone"))
+    return F.concat(country, refilled(own, new))
 
 
 def _address(value: Column, key: str) -> Column:
     part = lambda i: F.split_part(value, F.lit("."), F.lit(i)).cast("long")
     new = feistel(part(1) * 256 + part(2), part(3) * 256 + part(4), (1 << 16, 1 << 16), key, "address")
     byte = lambda half, shift: F.shiftright(half, shift).bitwiseAND(F.lit(255)).cast("string")
-    return F.concat_ws(".", byte(new["a"], 8), byte(new["a"], 0), byte(new["b"], 8), byte(new["b"], 0))
+    return _once(new, lambda n: F.concat_ws(".", byte(n["a"], 8), byte(n["a"], 0), byte(n["b"], 8), byte(n["b"], 0)))
 
 
 def _date(value: Column, key: str) -> Column:
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
     new = feistel(F.floor(day / DAYS[1]), day % DAYS[1], DAYS, key, "date")
-    moved = F.date_add(F.lit(FIRST_DAY).cast("date"), (new["a"] * DAYS[1] + new["b"]).cast("int"))
+    moved = F.date_add(F.lit(FIRST_DAY).cast("date"), _once(new, lambda n: (n["a"] * DAYS[1] + n["b"]).cast("int")))
     return F.coalesce(F.date_format(moved, "yyyy-MM-dd"), value)  # 30 February is no date
 
 
@@ -113,10 +125,9 @@ def kind_of(value: Column) -> Column:
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one piece of personal data in any of the known formats."""
-    kind = kind_of(value)
-    return (F.when(kind == "email", _email(value, key)).when(kind == "date", _date(value, key))
-            .when(kind == "address", _address(value, key)).when(kind == "phone", _phone(value, key))
-            .when(kind == "card", _card(value, key)).otherwise(value))
+    new = {"email": _email, "date": _date, "address": _address, "phone": _phone, "card": _card}
+    return _once(kind_of(value), lambda kind: F.coalesce(
+        *(F.when(kind == name, make(value, key)) for name, make in new.items()), value))
 
 
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
