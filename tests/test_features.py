@@ -123,22 +123,44 @@ def brute_force(x):
     return d, cos
 
 
-def test_forest_recall_on_many_leaves(spark):
-    """Force a deep forest (leaves of ~40 rows) and compare with brute force."""
+def test_recall_on_many_leaves(spark):
+    """Four levels of splits with the default number of trees, against brute force."""
     ids, x = valid_matrix("sf0.1", current=True)
     d, cos = brute_force(x)
     current = fe.current_valid_vectors(vectors(spark, "sf0.1"))
-    pairs = {(r[0], r[1]) for r in rows_of_spark(
-        nb.near_duplicate_pairs(spark, current, leaf_size=64, trees=8))}
+    pairs = {(r[0], r[1]) for r in rows_of_spark(nb.near_duplicate_pairs(spark, current, leaf_size=64))}
     truth = {(ids[i], ids[j]) for i, j in zip(*np.nonzero(np.triu(cos >= 0.98, 1)))}
     assert pairs <= truth
     assert len(pairs) >= 0.9 * len(truth)
-    knn = nb.nearest_neighbors(spark, current, leaf_size=64, trees=8).collect()
+    knn = nb.nearest_neighbors(spark, current, leaf_size=64, central=len(ids) // 6).collect()
     index = {i: n for n, i in enumerate(ids)}
     for r in knn:
         exact = np.sqrt(((x[index[r["image_id"]]] - x[index[r["neighbor_id"]]]) ** 2).sum())
         assert r["distance"] == pytest.approx(exact, rel=1e-12)
-    assert all(1 <= r["rank"] <= 5 for r in knn)
+    fifth = np.sort(d, axis=1)[:, 4]
+    right = sum(r["distance"] <= fifth[index[r["image_id"]]] + 1e-6 for r in knn)
+    assert right >= 0.9 * 5 * len(ids)
+    assert len(knn) == 5 * len(ids)
+
+
+def test_similarity_of_clusters_and_copies(spark):
+    """Made-up vectors: tight clusters, a third of all rows equal, one vector of zeros; leaves far smaller than the heap."""
+    rng = np.random.default_rng(3)
+    x = np.repeat(rng.standard_normal((40, 24)), 10, axis=0) + 0.02 * rng.standard_normal((400, 24))
+    x = np.vstack([x, np.repeat(x[:1], 200, axis=0), np.zeros((1, 24))])
+    table = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "image_id long, features array<double>")
+    with np.errstate(invalid="ignore", divide="ignore"):
+        d, cos = brute_force(x)
+    truth = {(i, j) for i, j in zip(*np.nonzero(np.triu(cos >= 0.98, 1)))}
+    pairs = {(r[0], r[1]) for r in nb.near_duplicate_pairs(spark, table, leaf_size=32).collect()}
+    assert pairs <= truth and len(pairs) >= 0.9 * len(truth)
+    assert {(400, 401), (0, 599)} <= pairs
+    knn = nb.nearest_neighbors(spark, table, leaf_size=32, central=16).collect()
+    assert len(knn) == 5 * len(x)
+    fifth = np.sort(d, axis=1)[:, 4]
+    assert sum(r["distance"] <= fifth[r["image_id"]] + 1e-6 for r in knn) >= 0.9 * len(knn)
+    assert [r["neighbor_id"] for r in sorted(knn) if r["image_id"] == 400] == [0, 401, 402, 403, 404]
+    assert nb.nearest_neighbors(spark, table.limit(0)).count() == nb.near_duplicate_pairs(spark, table.limit(0)).count() == 0
 
 
 @pytest.mark.parametrize("scale", SCALES)

@@ -1,166 +1,189 @@
-"""Similar-vector search without comparing every pair: a random-projection forest.
-
-Each of ``trees`` trees splits the vectors recursively by random hyperplanes.
-At every level a node's vectors are projected on one random direction and
-split at the node's approximate median, so leaves stay near ``leaf_size``
-rows however the data is distributed. Vectors that project equal to the
-median are split by a hash of their id, so even a heap of identical vectors
-(one third of the table, say) is spread over many leaves rather than piling
-into one.
-
-Only leaves are compared exhaustively, inside one Arrow task per leaf with
-NumPy matrix products; a pair is a candidate when it shares a leaf in any
-tree. Work and memory per task are bounded by ``leaf_size``, total work grows
-as ``rows * leaf_size * trees``, and no step gathers a growing group. When
-the whole table fits in one leaf the search is exact.
-
-Split levels are a handful of small grouped aggregations over the
-projections; the projected table is written once to the shared checkpoint
-folder, so the levels re-read it instead of recomputing the projections.
+"""Similar-vector search without comparing every pair.
+
+Equal vectors are searched once and their images joined back at the end, so a
+heap of copies costs no more than one vector. Two sources give candidates:
+
+* A forest of random-projection trees. At each level a node's vectors are
+  projected on a random direction and split at the median, until about
+  ``leaf_size`` are left; those are compared with each other in one Arrow task.
+  Vectors that lie close together share a leaf in some tree.
+* For nearest neighbours, also the ``central`` vectors nearest to the mean. In
+  wide vectors without clear clusters most neighbours are among those few, and
+  no tree would find them.
+
+Work grows in proportion to the vectors, and every reported distance is exact.
+In a table without clusters that is far larger than ``central``, more neighbours
+are missed: raise ``central`` there.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vireo.session import run_folder
 
 DEFAULT_LEAF_SIZE = 1024
-DEFAULT_TREES = 4
+DEFAULT_CENTRAL = 1024
+DEFAULT_TREES = 8
 
 
-def _directions(seed: int, width: int, count: int) -> np.ndarray:
-    """``count`` random unit directions in ``width`` dimensions, fixed by ``seed``."""
-    rng = np.random.default_rng(seed)
-    d = rng.standard_normal((width, count))
-    return d / np.linalg.norm(d, axis=0, keepdims=True)
+def _written(df: DataFrame, job: str) -> DataFrame:
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
-def _project(vectors: DataFrame, width: int, levels: int, trees: int, seed: int) -> DataFrame:
-    """Add ``proj`` (one value per tree and level) to ``(image_id, features)`` rows."""
-    count = max(levels * trees, 1)
-    schema = T.StructType([T.StructField("image_id", T.LongType()),
-                           T.StructField("proj", T.ArrayType(T.DoubleType()))])
+def _matrix(features: pd.Series) -> np.ndarray:
+    return np.stack(features.to_numpy()).astype(np.float64)
 
-    def project(batches):
-        dirs = _directions(seed, width, count)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-            p = x @ dirs
-            yield pd.DataFrame({"image_id": pdf["image_id"].to_numpy(), "proj": list(p)})
-
-    return vectors.select("image_id", "features").mapInPandas(project, schema)
-
-
-def leaf_assignments(spark, vectors: DataFrame, leaf_size: int = DEFAULT_LEAF_SIZE,
-                     trees: int = DEFAULT_TREES, seed: int = 7, width: int = 1280) -> DataFrame:
-    """``(tree, leaf, image_id)`` for every vector and tree of the forest."""
-    rows = vectors.count()
-    base = vectors.select("image_id", "features")
-    if rows <= leaf_size:
-        # One leaf holds everything: a single exhaustive comparison is exact.
-        return base.select(F.lit(0).alias("tree"), F.lit(0).cast("long").alias("leaf"), "image_id")
-    levels = math.ceil(math.log2(rows / leaf_size))
-    folder = run_folder(spark, "projections")
-    _project(base, width, levels, trees, seed).write.mode("errorifexists").parquet(folder)
-    proj = spark.read.parquet(folder)
-    per_tree = proj.select("image_id", "proj", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-    nodes = per_tree.withColumn("node", F.lit(0).cast("long"))
-    tiebreak = (F.xxhash64("image_id", "tree", F.lit(seed)) % 2) == 0
-    for level in range(levels):
-        value = F.col("proj")[F.col("tree") * levels + level]
-        with_value = nodes.withColumn("x", value)
-        medians = (with_value.groupBy("tree", "node")
-                   .agg(F.percentile_approx("x", 0.5, 1000).alias("median")))
-        joined = with_value.join(medians, ["tree", "node"])
-        right = (F.col("x") > F.col("median")) | ((F.col("x") == F.col("median")) & tiebreak)
-        nodes = joined.select("image_id", "proj", "tree",
-                              (F.col("node") * 2 + right.cast("long")).alias("node"))
-    return nodes.select("tree", F.col("node").alias("leaf"), "image_id")
 
+def _copies(vectors: DataFrame) -> DataFrame:
+    """``image_id`` and ``content``, 96 bits of hash that equal vectors share."""
+    return vectors.select("image_id", F.struct(F.xxhash64("features").alias("a"), F.hash("features").alias("b")).alias("content"))
 
-def _leaf_groups(spark, vectors: DataFrame, leaf_size: int, trees: int, seed: int, width: int) -> DataFrame:
-    leaves = leaf_assignments(spark, vectors, leaf_size, trees, seed, width)
-    return leaves.join(vectors.select("image_id", "features"), "image_id")
 
+def _first_copies(copies: DataFrame, count: int) -> DataFrame:
+    """The ``count`` smallest ids of each group of equal vectors, with their ``place`` from 1."""
+    order = Window.partitionBy("content").orderBy("image_id")
+    return copies.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
 
-def nearest_neighbors(spark, vectors: DataFrame, k: int = 5, leaf_size: int = DEFAULT_LEAF_SIZE,
-                      trees: int = DEFAULT_TREES, seed: int = 7, width: int = 1280) -> DataFrame:
-    """Up to ``k`` nearest other vectors per id by Euclidean distance.
 
-    Returns ``(image_id, rank, neighbor_id, distance)``; the distance is
-    recomputed exactly for every reported pair.
+def leaf_assignments(vectors: DataFrame, leaf_size: int = DEFAULT_LEAF_SIZE, trees: int = DEFAULT_TREES,
+                     seed: int = 7) -> DataFrame:
+    """``tree``, ``leaf`` and ``image_id`` for every vector and tree of the forest.
+
+    The nodes are written after each level, so the plan of a level never holds the ones before.
+    """
+    levels = max(0, math.ceil(math.log2(max(vectors.count(), 1) / leaf_size)))
+
+    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        directions = None
+        for rows in batches:
+            if rows.empty:
+                continue
+            x = _matrix(rows["features"])
+            if directions is None:
+                directions = np.random.default_rng(seed).standard_normal((x.shape[1], levels * trees))
+            yield pd.DataFrame({"image_id": rows["image_id"], "places": list(x @ directions)})
+
+    tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")
+    if not levels:
+        return vectors.select("image_id", tree, F.lit(0).cast("long").alias("leaf"))
+    places = vectors.select("image_id", "features").mapInPandas(project, "image_id long, places array<double>")
+    own = F.slice("places", F.col("tree") * levels + 1, levels).alias("places")
+    nodes = _written(places.select("image_id", "places", tree).select("image_id", "tree", own, F.lit(0).cast("long").alias("leaf")),
+                     "forest-level")
+    for level in range(levels):
+        place = F.col("places")[level]
+        medians = nodes.groupBy("tree", "leaf").agg(F.percentile_approx(place, 0.5, 1000).alias("median"))
+        coin = F.xxhash64("image_id", "tree", F.lit(level)) % 2 == 0
+        right = (place > F.col("median")) | ((place == F.col("median")) & coin)
+        nodes = _written(nodes.join(medians, ["tree", "leaf"]).select(
+            "image_id", "tree", "places", (F.col("leaf") * 2 + right.cast("long")).alias("leaf")), "forest-level")
+    return nodes.select("tree", "leaf", "image_id")
+
+
+def _nearest(ids: np.ndarray, x: np.ndarray, other_ids: np.ndarray, others: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` rows of ``others`` nearest to each row of ``x``, itself left out."""
+    squares = (x ** 2).sum(1)[:, None] + (others ** 2).sum(1)[None, :] - 2 * x @ others.T
+    squares[ids[:, None] == other_ids[None, :]] = np.inf
+    count = min(k, len(other_ids))
+    columns = np.argpartition(squares, count - 1, axis=1)[:, :count].ravel()
+    rows = np.repeat(np.arange(len(ids)), count)
+    other = ids[rows] != other_ids[columns]
+    rows, columns = rows[other], columns[other]
+    distance = [math.sqrt(((x[r] - others[c]) ** 2).sum()) for r, c in zip(rows, columns)]
+    return pd.DataFrame({"image_id": ids[rows], "neighbor_id": other_ids[columns], "distance": np.array(distance, dtype=float)})
+
+
+def _central_vectors(vectors: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and values of the ``count`` vectors nearest to the mean of all."""
+    mean = vectors.select(Summarizer.mean(array_to_vector("features")).alias("mean")).first()["mean"].toArray()
+
+    def distances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if not rows.empty:
+                yield rows.assign(distance=((_matrix(rows["features"]) - mean) ** 2).sum(1))
+
+    measured = vectors.select("image_id", "features").mapInPandas(distances, "image_id long, features array<double>, distance double")
+    rows = measured.orderBy("distance", "image_id").limit(count).toPandas()
+    return rows["image_id"].to_numpy(), _matrix(rows["features"])
+
+
+def nearest_neighbors(spark: SparkSession, vectors: DataFrame, k: int = 5, leaf_size: int = DEFAULT_LEAF_SIZE,
+                      trees: int = DEFAULT_TREES, central: int = DEFAULT_CENTRAL, seed: int = 7) -> DataFrame:
+    """Up to ``k`` nearest other images of each by Euclidean distance: ``image_id``, ``rank``, ``neighbor_id``, ``distance``.
+
+    ``vectors`` has one row per ``image_id`` and ``features`` of one width. Equal
+    distances rank by id. An empty table gives no rows. The driver holds
+    ``central`` vectors, whatever the size of the table.
     """
-    schema = T.StructType([T.StructField("image_id", T.LongType()),
-                           T.StructField("neighbor_id", T.LongType()),
-                           T.StructField("distance", T.DoubleType())])
-
-    def leaf_knn(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids = pdf["image_id"].to_numpy()
-        n = len(ids)
-        if n < 2:
-            return pd.DataFrame({"image_id": [], "neighbor_id": [], "distance": []})
-        x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-        sq = np.einsum("ij,ij->i", x, x)
-        d2 = sq[:, None] + sq[None, :] - 2.0 * (x @ x.T)
-        np.fill_diagonal(d2, np.inf)
-        m = min(k, n - 1)
-        cand = np.argpartition(d2, m - 1, axis=1)[:, :m]
-        rows = np.repeat(np.arange(n), cand.shape[1])
-        cols = cand.ravel()
-        keep = rows != cols
-        rows, cols = rows[keep], cols[keep]
-        exact = np.sqrt(((x[rows] - x[cols]) ** 2).sum(axis=1))
-        return pd.DataFrame({"image_id": ids[rows], "neighbor_id": ids[cols], "distance": exact})
-
-    groups = _leaf_groups(spark, vectors, leaf_size, trees, seed, width)
-    found = groups.groupBy("tree", "leaf").applyInPandas(leaf_knn, schema)
-    pairs = found.groupBy("image_id", "neighbor_id").agg(F.min("distance").alias("distance"))
-    order = Window.partitionBy("image_id").orderBy(F.col("distance"), F.col("neighbor_id"))
-    ranked = pairs.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
-    return ranked.select("image_id", "rank", "neighbor_id", "distance")
-
-
-def near_duplicate_pairs(spark, vectors: DataFrame, threshold: float = 0.98,
-                         leaf_size: int = DEFAULT_LEAF_SIZE, trees: int = DEFAULT_TREES,
-                         seed: int = 11, width: int = 1280) -> DataFrame:
-    """Pairs of different ids whose cosine similarity is at least ``threshold``.
-
-    Returns ``(image_id_a, image_id_b, similarity)`` with ``a < b``. Every
-    returned similarity is computed exactly in double precision.
+    schema = "image_id long, neighbor_id long, distance double"
+    copies = _written(_copies(vectors), "vector-copies")
+    heads = _written(_first_copies(copies, k + 1), "first-copies")
+    distinct = _written(vectors.select("image_id", "features").join(heads.where("place = 1"), "image_id", "left_semi"), "distinct-vectors")
+    if distinct.isEmpty():
+        return spark.createDataFrame([], "image_id long, rank int, neighbor_id long, distance double")
+    central_ids, central_x = _central_vectors(distinct, central)
+
+    def in_leaf(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, x = rows["image_id"].to_numpy(), _matrix(rows["features"])
+        return _nearest(ids, x, ids, x, k)
+
+    def to_central(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if not rows.empty:
+                yield _nearest(rows["image_id"].to_numpy(), _matrix(rows["features"]), central_ids, central_x, k)
+
+    leaves = leaf_assignments(distinct, leaf_size, trees, seed).join(distinct, "image_id")
+    found = leaves.groupBy("tree", "leaf").applyInPandas(in_leaf, schema).union(
+        distinct.mapInPandas(to_central, schema)).groupBy("image_id", "neighbor_id").agg(F.min("distance").alias("distance"))
+    found = found.union(distinct.select("image_id", F.col("image_id").alias("neighbor_id"), F.lit(0.0)))
+
+    # From distinct vectors back to images: a group needs no more than the first k + 1 of another's, or of its own.
+    first = heads.where("place = 1").select("content", F.col("image_id").alias("first_id"))
+    members = heads.join(first, "content").select(F.col("first_id").alias("neighbor_id"), F.col("image_id").alias("member"))
+    near = found.join(members, "neighbor_id").groupBy("image_id").agg(
+        F.slice(F.array_sort(F.collect_list(F.struct("distance", "member"))), 1, k + 1).alias("near"))
+    others = F.slice(F.filter("near", lambda n: n["member"] != F.col("image_id")), 1, k)
+    return (copies.join(first, "content").join(near.withColumnRenamed("image_id", "first_id"), "first_id")
+            .select("image_id", F.posexplode(others).alias("place", "found"))
+            .select("image_id", (F.col("place") + 1).alias("rank"), F.col("found.member").alias("neighbor_id"), "found.distance"))
+
+
+def near_duplicate_pairs(spark: SparkSession, vectors: DataFrame, threshold: float = 0.98,
+                         leaf_size: int = DEFAULT_LEAF_SIZE, trees: int = DEFAULT_TREES, seed: int = 11) -> DataFrame:
+    """Pairs of images whose cosine similarity is at least ``threshold``: ``image_id_a`` < ``image_id_b``, ``similarity``.
+
+    Every pair of equal vectors is listed, so ``n`` copies give ``n * (n - 1) / 2``
+    rows. A vector of zeros is similar to none.
     """
-    schema = T.StructType([T.StructField("image_id_a", T.LongType()),
-                           T.StructField("image_id_b", T.LongType()),
-                           T.StructField("similarity", T.DoubleType())])
-
-    def leaf_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids = pdf["image_id"].to_numpy()
-        if len(ids) < 2:
-            return pd.DataFrame({"image_id_a": [], "image_id_b": [], "similarity": []})
-        x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-        norms = np.sqrt(np.einsum("ij,ij->i", x, x))
-        safe = np.where(norms > 0, norms, 1.0)
-        u = x / safe[:, None]
-        sim = u @ u.T
-        sim[norms == 0, :] = 0.0
-        sim[:, norms == 0] = 0.0
-        ia, ib = np.nonzero(np.triu(sim >= threshold - 1e-9, k=1))
-        dots = np.einsum("ij,ij->i", x[ia], x[ib])
-        denom = norms[ia] * norms[ib]
-        exact = np.where(denom > 0, dots / np.where(denom > 0, denom, 1.0), 0.0)
-        a, b = ids[ia], ids[ib]
-        lo, hi = np.minimum(a, b), np.maximum(a, b)
-        out = pd.DataFrame({"image_id_a": lo, "image_id_b": hi, "similarity": exact})
-        return out[(out["similarity"] >= threshold) & (out["image_id_a"] != out["image_id_b"])]
-
-    groups = _leaf_groups(spark, vectors, leaf_size, trees, seed, width)
-    found = groups.groupBy("tree", "leaf").applyInPandas(leaf_pairs, schema)
-    return found.groupBy("image_id_a", "image_id_b").agg(F.max("similarity").alias("similarity"))
+    copies = _written(_copies(vectors), "vector-copies")
+    first = _written(_first_copies(copies, 1), "first-copies")
+    distinct = _written(vectors.select("image_id", "features").join(first, "image_id", "left_semi"), "distinct-vectors")
+
+    def in_leaf(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, x = rows["image_id"].to_numpy(), _matrix(rows["features"])
+        lengths = np.linalg.norm(x, axis=1)
+        ids, x = ids[lengths > 0], x[lengths > 0] / lengths[lengths > 0][:, None]
+        similar = x @ x.T
+        a, b = np.nonzero((similar >= threshold) & (ids[:, None] < ids[None, :]))
+        return pd.DataFrame({"a": ids[a], "b": ids[b], "similarity": similar[a, b]})
+
+    leaves = leaf_assignments(distinct, leaf_size, trees, seed).join(distinct, "image_id")
+    found = leaves.groupBy("tree", "leaf").applyInPandas(in_leaf, "a long, b long, similarity double")
+    equal = distinct.where(F.exists("features", lambda v: v != 0)).select(F.col("image_id").alias("a"), F.col("image_id").alias("b"), F.lit(1.0))
+    pairs = found.groupBy("a", "b").agg(F.max("similarity").alias("similarity")).union(equal)
+    members = copies.join(first.select("content", F.col("image_id").alias("first_id")), "content")
+    return (pairs.join(members.select(F.col("first_id").alias("a"), F.col("image_id").alias("one")), "a")
+            .join(members.select(F.col("first_id").alias("b"), F.col("image_id").alias("two")), "b")
+            .where("a != b or one < two")
+            .select(F.least("one", "two").alias("image_id_a"), F.greatest("one", "two").alias("image_id_b"), "similarity"))
