@@ -1,11 +1,13 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import scale_dir
 from onnx_pool import pool_model
 from vireo.operators import embedding as em
 from vireo.operators import pictures as pc
 from vireo.plans import archive_jobs as aj
+from vireo.plans import embedding_jobs as ej
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +26,22 @@ def test_resize_keeps_constant_and_matches_corners():
     assert np.all(np.diff(up[0, :, 0]) >= 0)
 
 
+def test_shrinking_averages_all_pixels():
+    """One bright column in eight must not vanish or take over when a picture shrinks."""
+    img = np.zeros((16, 64, 3), dtype=np.uint8)
+    img[:, ::8] = 240
+    small = em.resize_bilinear(img, 4, 8)
+    assert small.shape == (4, 8, 3)
+    assert np.allclose(small[:, 1:-1], 30, atol=1)
+
+
+def test_pictures_of_one_archive_are_embedded_by_several_tasks(spark, pool_name):
+    images = aj.extracted_images(spark, scale_dir("sf0.01"))
+    one = images.where(F.col("archive") == images.groupBy("archive").count().orderBy(F.desc("count")).first()["archive"])
+    feats = em.embed_pictures(ej.spread(one, ["archive", "member"], 8), pool_name, ["archive", "member"])
+    assert feats.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_pool_features_equal_channel_means(spark, pool_name):
     """At the picture's own size, the pooling network returns the normalised channel means."""
     images = aj.extracted_images(spark, scale_dir("sf0.01")).where("length(content) > 0")

@@ -48,6 +48,18 @@ def test_layouts_decode_to_rgb():
     assert px.failure_reason(b"random bytes here") == "not_an_image"
 
 
+def test_png_cut_near_its_end_is_truncated():
+    whole = png(np.zeros((3, 3, 3)), 2)
+    assert px.failure_reason(whole) is None
+    assert {px.failure_reason(whole[:-n]) for n in range(1, 13)} == {"truncated"}
+
+
+def test_jpeg_without_a_decoder_fails_loudly(monkeypatch):
+    monkeypatch.setattr(px, "_PILImage", None)
+    with pytest.raises(px.MissingDecoder, match="Pillow"):
+        px.try_decode(px.JPEG_SIGNATURE + b"made up for the test")
+
+
 def test_facts_of_made_up_picture():
     rgb = np.array([[[0, 128, 255], [16, 31, 32]]])
     f = pc.picture_facts_of(png(rgb, 2))

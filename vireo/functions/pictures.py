@@ -7,8 +7,9 @@ blending, 16-bit samples keep their high byte, and lower bit depths are
 scaled to 0-255.
 
 Pillow decodes both formats when it is installed. Without it, PNG is decoded
-here (zlib plus the five scanline filters, interlaced or not); JPEG bytes are
-then reported as not decodable here, so callers never guess pixels.
+here (zlib plus the five scanline filters, interlaced or not); a JPEG then
+raises :class:`MissingDecoder`, which fails the job, because a sound picture
+must not be taken for a broken one.
 """
 
 from __future__ import annotations
@@ -40,6 +41,10 @@ class DecodeError(ValueError):
     pass
 
 
+class MissingDecoder(RuntimeError):
+    """The installation cannot decode this format; says nothing about the picture."""
+
+
 def picture_format(data: bytes | None) -> str | None:
     if not data:
         return None
@@ -155,7 +160,7 @@ def _decode_png(data: bytes) -> np.ndarray:
     layout, channels = PNG_COLOR_TYPES[ctype]
     if depth not in (1, 2, 4, 8, 16) or (depth < 8 and channels > 1) or (ctype == 3 and depth == 16):
         raise DecodeError("bad bit depth")
-    pos, idat, palette = 8, [], None
+    pos, idat, palette, complete = 8, [], None, False
     while pos + 8 <= len(data):
         length, kind = struct.unpack(">I4s", data[pos:pos + 8])
         body = data[pos + 8:pos + 8 + length]
@@ -169,10 +174,11 @@ def _decode_png(data: bytes) -> np.ndarray:
         elif kind == b"PLTE":
             palette = np.frombuffer(body, dtype=np.uint8)[: len(body) // 3 * 3].reshape(-1, 3)
         elif kind == b"IEND":
+            complete = True
             break
         pos += 12 + length
-    if not idat:
-        raise DecodeError("no image data")
+    if not idat or not complete:
+        raise DecodeError("no image data" if complete else "no end chunk")
     try:
         raw = zlib.decompressobj().decompress(b"".join(idat))
     except zlib.error as exc:
@@ -230,7 +236,7 @@ def decode_rgb(data: bytes | None) -> np.ndarray:
             raise DecodeError(str(exc)) from exc
     if fmt == "png":
         return _decode_png(data)
-    raise DecodeError("no JPEG decoder installed")
+    raise MissingDecoder("JPEG pictures need Pillow: install it for the Python of every executor")
 
 
 def try_decode(data: bytes | None) -> np.ndarray | None:

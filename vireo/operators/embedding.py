@@ -3,8 +3,8 @@
 The backbone is an ONNX file taking ``float32[N, 3, H, W]`` and returning
 ``float32[N, D]`` (or ``[N, D, 1, 1]``). It is shipped to every executor with
 ``SparkContext.addFile`` and loaded once per Python worker. Each task decodes
-its pictures, resizes them to the network's input size (bilinear, pixel
-centres aligned, aspect ratio ignored, no crop), scales to [0, 1],
+its pictures, resizes them to the network's input size (bilinear,
+antialiased, aspect ratio ignored, no crop), scales to [0, 1],
 normalises per channel and runs the network ``batch_size`` pictures at a
 time, so at most one tensor batch (``batch_size x 3 x H x W`` floats) is alive
 per task. Tensors never cross a shuffle: only the ``D`` floats per picture
@@ -32,25 +32,22 @@ DEFAULT_BATCH = 64
 _SESSIONS: dict[str, object] = {}
 
 
+def _axis_weights(n_in: int, n_out: int) -> np.ndarray:
+    """Share of every input pixel in every output pixel along one axis; shrinking widens the filter."""
+    scale = n_in / n_out
+    centres = (np.arange(n_out) + 0.5) * scale
+    distance = np.abs(np.arange(n_in)[None, :] + 0.5 - centres[:, None]) / max(scale, 1.0)
+    weights = np.maximum(1.0 - distance, 0.0)
+    return (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
+
+
 def resize_bilinear(rgb: np.ndarray, height: int, width: int) -> np.ndarray:
-    """Bilinear resize of ``H x W x 3`` uint8 to float32, sampling at pixel centres."""
+    """Bilinear resize of ``H x W x 3`` uint8 to float32, antialiased where the picture shrinks."""
     h, w = rgb.shape[:2]
     if (h, w) == (height, width):
         return rgb.astype(np.float32)
-
-    def axis(n_in, n_out):
-        pos = (np.arange(n_out, dtype=np.float64) + 0.5) * (n_in / n_out) - 0.5
-        pos = np.clip(pos, 0, n_in - 1)
-        lo = np.floor(pos).astype(np.int64)
-        hi = np.minimum(lo + 1, n_in - 1)
-        return lo, hi, (pos - lo).astype(np.float32)
-
-    y0, y1, fy = axis(h, height)
-    x0, x1, fx = axis(w, width)
-    img = rgb.astype(np.float32)
-    top = img[y0][:, x0] * (1 - fx)[None, :, None] + img[y0][:, x1] * fx[None, :, None]
-    bottom = img[y1][:, x0] * (1 - fx)[None, :, None] + img[y1][:, x1] * fx[None, :, None]
-    return top * (1 - fy)[:, None, None] + bottom * fy[:, None, None]
+    rows = np.tensordot(_axis_weights(h, height), rgb.astype(np.float32), axes=(1, 0))
+    return np.tensordot(rows, _axis_weights(w, width), axes=(1, 1)).transpose(0, 2, 1)
 
 
 def to_tensor(rgb: np.ndarray, size: tuple[int, int], mean, std) -> np.ndarray:

@@ -20,23 +20,20 @@ from pyspark.sql import functions as F
 from vireo.operators.classify import saved_and_reloaded, unit_hash
 from vireo.operators.flights import late_arrival_training_rows
 from vireo.operators.model_runs import auc_by_group
+from vireo.session import run_folder
+from vireo.sources.tables import write_parquet
 
-CATEGORIES = ["carrier", "origin", "dest"]
+CATEGORIES = ["carrier", "origin", "dest", "month_code", "hour_code"]
 NUMERIC = ["dep_delay", "month", "dep_hour"]
 
 
 def late_arrival_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORIES]
+    indexer = StringIndexer(inputCols=CATEGORIES, outputCols=[f"{c}_ix" for c in CATEGORIES], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORIES],
                             outputCols=[f"{c}_oh" for c in CATEGORIES], handleInvalid="keep")
-    month_ix = StringIndexer(inputCol="month_code", outputCol="month_ix", handleInvalid="keep")
-    hour_ix = StringIndexer(inputCol="hour_code", outputCol="hour_ix", handleInvalid="keep")
-    time_oh = OneHotEncoder(inputCols=["month_ix", "hour_ix"], outputCols=["month_oh", "hour_oh"],
-                            handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_oh" for c in CATEGORIES] + ["month_oh", "hour_oh"],
-                                outputCol="x")
+    assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_oh" for c in CATEGORIES], outputCol="x")
     lr = LogisticRegression(featuresCol="x", labelCol="late", maxIter=50, regParam=0.001)
-    return Pipeline(stages=indexers + [encoder, month_ix, hour_ix, time_oh, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def model_rows(raw: DataFrame, seed: int = 42, train_share: float = 0.8) -> DataFrame:
@@ -51,8 +48,10 @@ def model_rows(raw: DataFrame, seed: int = 42, train_share: float = 0.8) -> Data
 def fit_and_evaluate(rows: DataFrame, model_path: str) -> DataFrame:
     """Fit on 'train', save the pipeline, and report hold-out share, AUC and accuracy."""
     model = saved_and_reloaded(late_arrival_pipeline().fit(rows.where(F.col("subset") == "train")), model_path)
-    scored = (model.transform(rows.where(F.col("subset") == "test"))
-              .select("late", "prediction", vector_to_array("probability")[1].alias("score")))
+    folder = run_folder(rows.sparkSession, "late-arrival-scores")
+    write_parquet(model.transform(rows.where(F.col("subset") == "test"))
+                  .select("late", "prediction", vector_to_array("probability")[1].alias("score")), folder)
+    scored = rows.sparkSession.read.parquet(folder)
     quality = scored.agg(F.count(F.lit(1)).alias("test_rows"), F.avg("late").alias("late_share"),
                          F.avg((F.col("prediction") == F.col("late")).cast("double")).alias("accuracy"))
     auc = auc_by_group(scored.withColumn("label", F.col("late").cast("int")), []).select("auc")

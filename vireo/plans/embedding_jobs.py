@@ -19,19 +19,23 @@ from vireo.streaming.jobs import picture_files
 from vireo.streaming.sources import run_until_caught_up, stream_table
 
 
+def spread(images: DataFrame, key: list[str], num_partitions: int | None = None) -> DataFrame:
+    """``images`` dealt evenly over the tasks that will run the network."""
+    return images.repartition(num_partitions or int(images.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def extract_features(spark: SparkSession, base_dir: str, model_path: str, out_path: str,
                      size=em.DEFAULT_SIZE, mean=CHANNEL_MEAN, std=CHANNEL_STD,
                      batch_size: int = em.DEFAULT_BATCH, num_partitions: int | None = None) -> DataFrame:
     """Embed every kept archive picture and write the feature table (with labels) to ``out_path``.
 
-    ``num_partitions`` spreads the pictures over more tasks before the
-    network runs, for when the archives are fewer than the cores; the shuffle
-    then carries encoded pictures, never tensors.
+    One archive may hold most pictures, so they are spread over ``num_partitions``
+    tasks (by default the session's shuffle partitions) before the network runs;
+    the shuffle carries encoded pictures, never tensors.
     """
     name = em.ship_model(spark, model_path)
     images = extracted_images(spark, base_dir).select("archive", "member", "filename", "label", "content")
-    if num_partitions:
-        images = images.repartition(num_partitions, "archive", "member")
+    images = spread(images, ["archive", "member"], num_partitions)
     feats = em.embed_pictures(images, name, ["archive", "member", "filename", "label"], size=size,
                               mean=mean, std=std, batch_size=batch_size)
     table = em.with_vector_key(feats).select(
@@ -64,7 +68,7 @@ def score_new_images(spark: SparkSession, base_dir: str, model_path: str, out_di
                      size=em.DEFAULT_SIZE, mean=CHANNEL_MEAN, std=CHANNEL_STD) -> DataFrame:
     """Embed the picture files, save their vectors, and report each picture's class."""
     name = em.ship_model(spark, model_path)
-    files = new_picture_files(read_table(spark, base_dir, "image_files"))
+    files = spread(new_picture_files(read_table(spark, base_dir, "image_files")), ["path"])
     feats = em.embed_pictures(files, name, ["path", "filename", "label"], size=size, mean=mean, std=std)
     write_parquet(feats, f"{out_dir}/vectors")
     saved = spark.read.parquet(f"{out_dir}/vectors")

@@ -28,8 +28,6 @@ from pyspark.sql import types as T
 from vireo.functions.labels import IMAGE_EXTENSIONS
 
 OUTPUT_BATCH_BYTES = 32 * 1024 * 1024
-# Larger members cannot be held in one binary cell; they are reported as unreadable.
-MAX_MEMBER_BYTES = 1 << 30
 
 ENTRY_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType(), False),
@@ -63,13 +61,11 @@ def _wants_data(name: str) -> bool:
 
 
 def _read_member(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[bytes | None, str | None]:
-    if info.file_size > MAX_MEMBER_BYTES:
-        return None, "too_large"
     try:
         with zf.open(info) as handle:
             return handle.read(), None
     except Exception as exc:
-        return None, f"{type(exc).__name__}: {exc}"[:300]
+        return None, f"{type(exc).__name__}: {exc}"
 
 
 def _entries(path: str, content: bytes | None, extract: bool):
@@ -78,7 +74,7 @@ def _entries(path: str, content: bytes | None, extract: bool):
         zf = zipfile.ZipFile(io.BytesIO(data))
         infos = zf.infolist()
     except Exception as exc:
-        yield (path, len(data), False, f"{type(exc).__name__}: {exc}"[:300], None, None, None, None, None, None)
+        yield (path, len(data), False, f"{type(exc).__name__}: {exc}", None, None, None, None, None, None)
         return
     yield (path, len(data), True, None, None, None, None, None, None, None)
     with zf:
@@ -116,8 +112,3 @@ def scan_archives(archives: DataFrame, extract: bool = True) -> DataFrame:
     the member directories are read and ``content`` is always null.
     """
     return archives.select("path", "content").mapInArrow(lambda it: _scan(it, extract), ENTRY_SCHEMA)
-
-
-def read_archive_files(spark, pattern: str) -> DataFrame:
-    """Whole archive files as a binary-file table (``path``, ``length``, ``content``, ...)."""
-    return spark.read.format("binaryFile").load(pattern)
