@@ -75,8 +75,8 @@ def leaf_assignments(vectors: DataFrame, leaf_size: int = DEFAULT_LEAF_SIZE, tre
             yield pd.DataFrame({"image_id": rows["image_id"], "places": list(x @ directions)})
 
     tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")
-    if not levels:
-        return vectors.select("image_id", tree, F.lit(0).cast("long").alias("leaf"))
+    if not levels:  # trees without splits are all the same
+        return vectors.select("image_id", F.lit(0).alias("tree"), F.lit(0).cast("long").alias("leaf"))
     places = vectors.select("image_id", "features").mapInPandas(project, "image_id long, places array<double>")
     own = F.slice("places", F.col("tree") * levels + 1, levels).alias("places")
     nodes = _written(places.select("image_id", "places", tree).select("image_id", "tree", own, F.lit(0).cast("long").alias("leaf")),
