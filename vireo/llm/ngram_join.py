@@ -26,7 +26,7 @@ from vireo.llm.components import connected
 from vireo.llm.storage import stored
 
 #: N-grams that one task counts at a time (8 bytes each).
-SLICE = 4_000_000
+SLICE = 2_000_000
 #: Sets in one trie.
 BLOCK = 512
 #: A set joins the tries of this many of its n-grams before the exact completion.
@@ -91,7 +91,7 @@ def _deal(size: int, slices: int):
                 own, at, count = np.unique(owners[order[a:b]], return_index=True, return_counts=True)
                 yield pa.record_batch([
                     pa.array([k], pa.int32()), pa.array([ids[own].tobytes()]),
-                    pa.array([sizes[own].astype(np.int64).tobytes()]), pa.array([count.astype(np.int64).tobytes()]),
+                    pa.array([sizes[own].astype(np.int32).tobytes()]), pa.array([count.astype(np.int32).tobytes()]),
                     pa.array([grams[order[a:b]].tobytes()])], names=["slice", "ids", "sizes", "counts", "grams"])
 
     return run
@@ -101,15 +101,17 @@ def _shared(slices: int):
     """The n-grams of a slice that occur in two sets or more, dealt out anew by set."""
 
     def run(parts: pa.Table) -> pa.Table:
-        ids, sizes = _joined(parts, "ids", "<u8"), _joined(parts, "sizes", "<i8")
-        counts, grams = _joined(parts, "counts", "<i8"), _joined(parts, "grams", "<u8")
+        ids, sizes = _joined(parts, "ids", "<u8"), _joined(parts, "sizes", "<i4")
+        counts, grams = _joined(parts, "counts", "<i4"), _joined(parts, "grams", "<u8")
         first = np.zeros(len(ids), dtype=bool)
         first[np.unique(ids, return_index=True)[1]] = True  # copies have one set and count once
-        grams, owners = grams[np.repeat(first, counts)], np.repeat(np.flatnonzero(first), counts[first])
-        _, inverse, found = np.unique(grams, return_inverse=True, return_counts=True)
-        found = found[inverse]
-        keep = found > 1
-        grams, owners, found = grams[keep], owners[keep], found[keep]
+        grams, owners = grams[np.repeat(first, counts)], np.repeat(np.flatnonzero(first).astype(np.int32), counts[first])
+        order = np.argsort(grams)
+        grams = grams[order]
+        starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
+        found = np.diff(np.append(starts, len(grams)))  # in how many sets each n-gram occurs
+        keep = np.repeat(found > 1, found)
+        grams, owners, found = grams[keep], owners[order[keep]], np.repeat(found, np.where(found > 1, found, 0))
         home = (ids[owners] % np.uint64(slices)).astype(np.int32)
         order = np.argsort(home, kind="stable")
         cuts = _spread(home[order], slices)
