@@ -78,9 +78,8 @@ def clean_flight_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_clean_flights(typed: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the typed table; rerunning gives the same table."""
-    write_parquet(typed.hint("rebalance", "year", "month"), path, mode="overwrite",
-                  partition_by=["year", "month"])
+    """Write the typed table to the new folder ``path``."""
+    write_parquet(typed.hint("rebalance", "year", "month"), path, partition_by=["year", "month"])
 
 
 def flight_repeat_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -82,8 +82,13 @@ def new_version(spark: SparkSession, table: str) -> str:
 
 def current_version(spark: SparkSession, table: str) -> str | None:
     """The folder of the newest version that was written completely, or None."""
+    return newest_complete(spark, f"{checkpoint_root(spark)}/vireo/tables/{table}")
+
+
+def newest_complete(spark: SparkSession, folder: str) -> str | None:
+    """The last by name of the complete tables in ``folder``, or None."""
     jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/vireo/tables/{table}/*/_SUCCESS")
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
     return max((f.getPath().getParent().toString() for f in found or ()), default=None)
 
@@ -94,5 +99,5 @@ def source_key(base_dir: str) -> str:
 
 
 def model_folder(spark: SparkSession, name: str) -> str:
-    """The fixed folder of a saved model below the shared root; a new save replaces it."""
-    return f"{checkpoint_root(spark)}/vireo/models/{name}"
+    """A folder for the next save of a model; earlier ones stay, and the newest comes last by name."""
+    return f"{checkpoint_root(spark)}/vireo/models/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

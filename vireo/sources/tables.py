@@ -49,9 +49,9 @@ def read_flight_extracts(spark: SparkSession, pattern: str) -> DataFrame:
     return raw.withColumn("src_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
-                  partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a new Parquet table; fails when ``path`` already exists."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

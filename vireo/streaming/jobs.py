@@ -9,6 +9,9 @@ running aggregates in the checkpointed state store and publish the whole
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +20,21 @@ from vireo.operators import classify as cl
 from vireo.operators import features as fe
 from vireo.operators import flights as fl
 from vireo.operators import pictures as pc
+from vireo.session import newest_complete
 from vireo.sources.tables import read_table
 from vireo.streaming.sources import run_until_caught_up, stream_table
 
 ARRIVAL_DATE_RE = r"/data/incoming/([0-9]{4})/([0-9]{2})/([0-9]{2})/"
 
 
+def _new_version(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """Writes a batch's whole table to a folder of its own, so readers of an earlier version aren't disturbed."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.parquet(f"{out_dir}/versions/{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+
+    return publish
+
+
 # ---------------------------------------------------------------- monthly delay means
 
 def monthly_means_query(lines: DataFrame) -> DataFrame:
@@ -36,17 +48,13 @@ def monthly_means_query(lines: DataFrame) -> DataFrame:
 def publish_monthly_means(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Bring the monthly table up to date with every line that has arrived.
 
-    After each batch the complete table is written to ``out_dir/current``,
-    replacing the previous version; the batch id makes a replayed batch write
-    the same table again rather than add to it.
+    Each batch writes the complete table as a new version; a replayed batch
+    writes the same table again rather than add to it.
     """
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/current")
-
     lines = stream_table(spark, base_dir, "flight_records")
-    writer = monthly_means_query(lines).writeStream.outputMode("complete").foreachBatch(publish)
+    writer = monthly_means_query(lines).writeStream.outputMode("complete").foreachBatch(_new_version(out_dir))
     run_until_caught_up(writer, f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/current")
+    return spark.read.parquet(newest_complete(spark, f"{out_dir}/versions"))
 
 
 # ---------------------------------------------------------------- vector scoring
@@ -124,10 +132,7 @@ def daily_arrivals_query(files: DataFrame) -> DataFrame:
 
 
 def publish_daily_arrivals(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/current")
-
     files = stream_table(spark, base_dir, "image_files")
-    writer = daily_arrivals_query(files).writeStream.outputMode("complete").foreachBatch(publish)
+    writer = daily_arrivals_query(files).writeStream.outputMode("complete").foreachBatch(_new_version(out_dir))
     run_until_caught_up(writer, f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/current")
+    return spark.read.parquet(newest_complete(spark, f"{out_dir}/versions"))
