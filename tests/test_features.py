@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,7 +133,7 @@ def test_recall_on_many_leaves(spark):
     truth = {(ids[i], ids[j]) for i, j in zip(*np.nonzero(np.triu(cos >= 0.98, 1)))}
     assert pairs <= truth
     assert len(pairs) >= 0.9 * len(truth)
-    knn = nb.nearest_neighbors(spark, current, leaf_size=64, central=len(ids) // 6).collect()
+    knn = nb.nearest_neighbors(spark, current, leaf_size=64).collect()
     index = {i: n for n, i in enumerate(ids)}
     for r in knn:
         exact = np.sqrt(((x[index[r["image_id"]]] - x[index[r["neighbor_id"]]]) ** 2).sum())
@@ -143,6 +144,19 @@ def test_recall_on_many_leaves(spark):
     assert len(knn) == 5 * len(ids)
 
 
+def test_neighbor_recall_on_a_large_table(spark):
+    """Made-up vectors without clusters, sixty times the default leaf size, with all settings at their defaults."""
+    x = np.random.default_rng(5).standard_normal((61_200, 64)) ** 2
+    table = spark.createDataFrame(pd.DataFrame({"image_id": np.arange(len(x)), "features": list(x)}), "image_id long, features array<double>")
+    asked = np.arange(0, len(x), 100)
+    d = (x[asked] ** 2).sum(1)[:, None] + (x ** 2).sum(1)[None, :] - 2 * x[asked] @ x.T
+    d[np.arange(len(asked)), asked] = np.inf
+    fifth = np.sqrt(np.partition(d, 4, axis=1)[:, 4])
+    knn = nb.nearest_neighbors(spark, table).where("image_id % 100 = 0").collect()
+    assert len(knn) == 5 * len(asked)
+    assert sum(r["distance"] <= fifth[r["image_id"] // 100] + 1e-6 for r in knn) >= 0.9 * len(knn)
+
+
 def test_similarity_of_clusters_and_copies(spark):
     """Made-up vectors: tight clusters, a third of all rows equal, one vector of zeros; leaves far smaller than the heap."""
     rng = np.random.default_rng(3)
@@ -155,7 +169,7 @@ def test_similarity_of_clusters_and_copies(spark):
     pairs = {(r[0], r[1]) for r in nb.near_duplicate_pairs(spark, table, leaf_size=32).collect()}
     assert pairs <= truth and len(pairs) >= 0.9 * len(truth)
     assert {(400, 401), (0, 599)} <= pairs
-    knn = nb.nearest_neighbors(spark, table, leaf_size=32, central=16).collect()
+    knn = nb.nearest_neighbors(spark, table, leaf_size=32).collect()
     assert len(knn) == 5 * len(x)
     fifth = np.sort(d, axis=1)[:, 4]
     assert sum(r["distance"] <= fifth[r["image_id"]] + 1e-6 for r in knn) >= 0.9 * len(knn)

@@ -1,19 +1,19 @@
 """Similar-vector search without comparing every pair.
 
 Equal vectors are searched once and their images joined back at the end, so a
-heap of copies costs no more than one vector. Two sources give candidates:
+heap of copies costs no more than one vector. Two steps give candidates:
 
 * A forest of random-projection trees. At each level a node's vectors are
   projected on a random direction and split at the median, until about
   ``leaf_size`` are left; those are compared with each other in one Arrow task.
   Vectors that lie close together share a leaf in some tree.
-* For nearest neighbours, also the ``central`` vectors nearest to the mean. In
-  wide vectors without clear clusters most neighbours are among those few, and
-  no tree would find them.
+* For nearest neighbours, then some rounds that compare all vectors of a leaf
+  with the neighbours found so far for any of them. In wide vectors without clear
+  clusters a few vectors are near to most others, and no tree would find those;
+  what one vector of a leaf has found helps all others there. Each round takes
+  the leaves of another tree, so finds spread through the table.
 
 Work grows in proportion to the vectors, and every reported distance is exact.
-In a table without clusters that is far larger than ``central``, more neighbours
-are missed: raise ``central`` there.
 """
 
 from __future__ import annotations
@@ -23,16 +23,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vireo.session import run_folder
 
 DEFAULT_LEAF_SIZE = 1024
-DEFAULT_CENTRAL = 1024
 DEFAULT_TREES = 8
+DEFAULT_ROUNDS = 3
+#: While searching, a vector keeps this many times the neighbours asked for.
+KEPT = 4
+#: Pairs whose exact distances are computed at a time.
+PAIRS = 4096
 
 
 def _written(df: DataFrame, job: str) -> DataFrame:
@@ -100,31 +102,24 @@ def _nearest(ids: np.ndarray, x: np.ndarray, other_ids: np.ndarray, others: np.n
     rows = np.repeat(np.arange(len(ids)), count)
     other = ids[rows] != other_ids[columns]
     rows, columns = rows[other], columns[other]
-    distance = [math.sqrt(((x[r] - others[c]) ** 2).sum()) for r, c in zip(rows, columns)]
-    return pd.DataFrame({"image_id": ids[rows], "neighbor_id": other_ids[columns], "distance": np.array(distance, dtype=float)})
+    distance = [np.sqrt(((x[rows[i:i + PAIRS]] - others[columns[i:i + PAIRS]]) ** 2).sum(1)) for i in range(0, len(rows), PAIRS)]
+    return pd.DataFrame({"image_id": ids[rows], "neighbor_id": other_ids[columns], "distance": np.concatenate([np.zeros(0), *distance])})
 
 
-def _central_vectors(vectors: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and values of the ``count`` vectors nearest to the mean of all."""
-    mean = vectors.select(Summarizer.mean(array_to_vector("features")).alias("mean")).first()["mean"].toArray()
-
-    def distances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            if not rows.empty:
-                yield rows.assign(distance=((_matrix(rows["features"]) - mean) ** 2).sum(1))
-
-    measured = vectors.select("image_id", "features").mapInPandas(distances, "image_id long, features array<double>, distance double")
-    rows = measured.orderBy("distance", "image_id").limit(count).toPandas()
-    return rows["image_id"].to_numpy(), _matrix(rows["features"])
+def _shortest(found: DataFrame, count: int) -> DataFrame:
+    """The ``count`` nearest of the neighbours found for each vector, written."""
+    pairs = found.groupBy("image_id", "neighbor_id").agg(F.min("distance").alias("distance"))
+    lists = pairs.groupBy("image_id").agg(F.slice(F.array_sort(F.collect_list(F.struct("distance", "neighbor_id"))), 1, count).alias("near"))
+    return _written(lists.select("image_id", F.explode("near").alias("near")).select("image_id", "near.neighbor_id", "near.distance"),
+                    "neighbor-lists")
 
 
 def nearest_neighbors(spark: SparkSession, vectors: DataFrame, k: int = 5, leaf_size: int = DEFAULT_LEAF_SIZE,
-                      trees: int = DEFAULT_TREES, central: int = DEFAULT_CENTRAL, seed: int = 7) -> DataFrame:
+                      trees: int = DEFAULT_TREES, rounds: int = DEFAULT_ROUNDS, seed: int = 7) -> DataFrame:
     """Up to ``k`` nearest other images of each by Euclidean distance: ``image_id``, ``rank``, ``neighbor_id``, ``distance``.
 
     ``vectors`` has one row per ``image_id`` and ``features`` of one width. Equal
-    distances rank by id. An empty table gives no rows. The driver holds
-    ``central`` vectors, whatever the size of the table.
+    distances rank by id. An empty table gives no rows.
     """
     schema = "image_id long, neighbor_id long, distance double"
     copies = _written(_copies(vectors), "vector-copies")
@@ -132,20 +127,28 @@ def nearest_neighbors(spark: SparkSession, vectors: DataFrame, k: int = 5, leaf_
     distinct = _written(vectors.select("image_id", "features").join(heads.where("place = 1"), "image_id", "left_semi"), "distinct-vectors")
     if distinct.isEmpty():
         return spark.createDataFrame([], "image_id long, rank int, neighbor_id long, distance double")
-    central_ids, central_x = _central_vectors(distinct, central)
+    kept = KEPT * k
 
     def in_leaf(rows: pd.DataFrame) -> pd.DataFrame:
         ids, x = rows["image_id"].to_numpy(), _matrix(rows["features"])
-        return _nearest(ids, x, ids, x, k)
-
-    def to_central(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            if not rows.empty:
-                yield _nearest(rows["image_id"].to_numpy(), _matrix(rows["features"]), central_ids, central_x, k)
-
-    leaves = leaf_assignments(distinct, leaf_size, trees, seed).join(distinct, "image_id")
-    found = leaves.groupBy("tree", "leaf").applyInPandas(in_leaf, schema).union(
-        distinct.mapInPandas(to_central, schema)).groupBy("image_id", "neighbor_id").agg(F.min("distance").alias("distance"))
+        return _nearest(ids, x, ids, x, kept)
+
+    def to_found(rows: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or others.empty:
+            return pd.DataFrame({"image_id": [], "neighbor_id": [], "distance": []})
+        return _nearest(rows["image_id"].to_numpy(), _matrix(rows["features"]),
+                        others["neighbor_id"].to_numpy(), _matrix(others["near_features"]), kept)
+
+    leaves = leaf_assignments(distinct, leaf_size, trees, seed)
+    found = _shortest(leaves.join(distinct, "image_id").groupBy("tree", "leaf").applyInPandas(in_leaf, schema), kept)
+    split = not leaves.where("leaf > 0").isEmpty()
+    for turn in range(rounds if split else 0):  # a single leaf has compared every pair already
+        own = leaves.where(F.col("tree") == turn % trees).select("leaf", "image_id")
+        wanted = found.join(own, "image_id").select("leaf", F.col("neighbor_id").alias("image_id")).distinct()
+        others = wanted.join(distinct, "image_id").select(F.col("leaf").alias("near_leaf"), F.col("image_id").alias("neighbor_id"),
+                                                          F.col("features").alias("near_features"))
+        more = own.join(distinct, "image_id").groupBy("leaf").cogroup(others.groupBy("near_leaf")).applyInPandas(to_found, schema)
+        found = _shortest(found.union(more), kept)
     found = found.union(distinct.select("image_id", F.col("image_id").alias("neighbor_id"), F.lit(0.0)))
 
     # From distinct vectors back to images: a group needs no more than the first k + 1 of another's, or of its own.
