@@ -129,6 +129,21 @@ def test_lengths_fit_a_budget():
         assert best - (900 if budget == 700_003 else 0) <= (taken * lengths).sum() <= best
 
 
+def test_few_long_documents_fit_a_budget():
+    for lengths, counts in (([50_000, 60_000], [2, 1]), ([50_000, 60_000], [2, 3]), ([49_999, 50_001, 60_000], [1, 1, 2])):
+        assert (mixing.fit_lengths(np.array(lengths), np.array(counts), 100_000) * lengths).sum() == 100_000
+    draw = np.random.default_rng(2)
+    for _ in range(20):
+        lengths = np.unique(draw.integers(20_001, 90_000, 9))
+        counts, budget = np.ones_like(lengths), int(lengths.sum() * draw.uniform(0.2, 0.9))
+        sums = np.array([0])
+        for n in lengths:
+            sums = np.concatenate([sums, sums + n])
+        taken = mixing.fit_lengths(lengths, counts, budget)
+        best = sums[sums <= budget].max()
+        assert (taken <= counts).all() and best - 200 <= (taken * lengths).sum() <= best
+
+
 def test_token_files(spark):
     from tokenizers import Tokenizer
 

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from vireo.llm.storage import stored
 
-#: The knapsack covers at most this many words and picks from the lengths up to it.
+#: The knapsack's table has at most about this many sums; up to as many words it is exact.
 KNAPSACK_WORDS = 20_000
+#: Documents of each length that are dealt anew when the budget was missed.
+DEALT_ANEW = 8
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -52,45 +54,65 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_repeats: in
                     .otherwise(F.col("level") * F.col("weight")).alias("target")))
 
 
+def _closest(lengths: np.ndarray, free: np.ndarray, gap: int) -> np.ndarray:
+    """How many of the ``free`` documents of each length fill ``gap`` words best, without exceeding it.
+
+    A gap of up to ``KNAPSACK_WORDS`` is solved exactly. For a larger one the table
+    keeps one true sum for every few words, so it never grows.
+    """
+    unit = max(1, -(-gap // KNAPSACK_WORDS))
+    sums = np.full(-(-gap // unit) + 1, -1, dtype=np.int64)  # by distance from the gap; a sum that fills it has a place of its own
+    sums[-1] = 0
+    last = np.full(len(sums), -1, dtype=np.int64)  # the bundle that completed this sum
+    bundles = []
+    for i in np.flatnonzero((lengths > 0) & (lengths <= gap) & (free > 0))[::-1]:
+        left, count = min(int(free[i]), gap // int(lengths[i])), 1
+        while left and sums[0] < 0:  # bundles of 1, 2, 4 and so on make up every number of documents
+            count = min(count, left)
+            grown = sums[sums >= 0] + count * int(lengths[i])
+            grown = grown[grown <= gap]
+            place = -((grown - gap) // unit)
+            new = sums[place] < 0
+            sums[place[new]], last[place[new]] = grown[new], len(bundles)
+            bundles.append((i, count))
+            left, count = left - count, 2 * count
+    taken, at = np.zeros_like(free), int(sums.max())
+    while at:
+        i, count = bundles[last[-((at - gap) // unit)]]
+        taken[i] += count
+        at -= count * int(lengths[i])
+    return taken
+
+
 def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their words come close to ``budget``.
 
     Never more than ``budget``, nor more than there are. The result is exact
-    whenever the documents left for the knapsack can fill its gap.
+    whenever the documents left for the knapsack can fill its gap. If they can't,
+    some documents of every length are dealt anew, long ones included.
     """
+
+    def missing(taken: np.ndarray) -> int:
+        return budget - int((lengths * taken).sum())
+
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
     taken = (counts * (budget / total)).astype(np.int64)
-    gap = budget - int((lengths * taken).sum())
+    gap = missing(taken)
     for i in np.argsort(-lengths, kind="stable"):  # long documents first, until a knapsack can cover the gap
         if gap <= KNAPSACK_WORDS:
             break
         more = min(int(counts[i] - taken[i]), (gap - KNAPSACK_WORDS // 2) // int(lengths[i])) if lengths[i] else 0
         taken[i] += max(more, 0)
         gap -= max(more, 0) * int(lengths[i])
-    gap_now = min(gap, KNAPSACK_WORDS)
-    usable = np.flatnonzero((lengths > 0) & (lengths <= gap_now) & (counts > taken))
-    last = np.full(gap_now + 1, -1, dtype=np.int64)  # the length whose document completed this sum first
-    reached = np.zeros(gap_now + 1, dtype=bool)
-    reached[0] = True
-    for i in usable[::-1]:
-        size, left = int(lengths[i]), int(counts[i] - taken[i])
-        frontier = reached.copy()
-        for _ in range(min(left, gap_now // size)):  # one more document of this length each time
-            grown = np.zeros_like(reached)
-            grown[size:] = frontier[:-size]
-            frontier = grown & ~reached
-            if not frontier.any():
-                break
-            last[frontier] = i
-            reached |= frontier
-        if reached[gap_now]:
-            break
-    at = int(np.flatnonzero(reached)[-1])
-    while at:
-        taken[last[at]] += 1
-        at -= int(lengths[last[at]])
+    taken += _closest(lengths, counts - taken, gap)
+    if missing(taken):
+        anew = np.maximum(taken - DEALT_ANEW, 0)
+        for _ in range(2):  # the second time closes what the coarser table of a large gap has left
+            anew += _closest(lengths, counts - anew, missing(anew))
+        if missing(anew) < missing(taken):
+            return anew
     return taken
 
 
