@@ -82,15 +82,24 @@ def markov_ratios(samples: DataFrame) -> list[float]:
 
 
 def labelled_strings(docs: DataFrame, rows: int = 2000) -> DataFrame:
-    """Samples for the models: digests in three notations as random strings, and the words of some texts.
+    """Samples for the models: digests in all usual notations as random strings, and the words of some texts.
 
+    Keys are written in hex, base64, base32, or letters of one case with digits.
     Both come from the ``rows`` documents whose ids hash lowest. A word with a
     digit is left out, as it may be a secret itself.
     """
     draw = F.xxhash64("doc_id")
     ids = docs.where("doc_id is not null").select("doc_id").distinct().orderBy(draw, "doc_id").limit(rows)
     digest = F.sha2(F.col("doc_id").cast("string"), 256)
-    notations = F.array(digest, F.base64(F.unhex(digest)), F.translate(F.base64(F.unhex(F.sha2(digest, 256))), "+/=", "-_"))
+    other = F.sha2(digest, 256)
+
+    def in_base(value: Column, base: int) -> Column:  # 60 bits at a time, in digits and capitals
+        return F.concat(*(F.conv(F.substring(value, 1 + 15 * k, 15), 16, base) for k in range(4)))
+
+    notations = F.array(
+        digest, F.upper(digest), F.base64(F.unhex(digest)), F.translate(F.base64(F.unhex(other)), "+/=", "-_"),
+        in_base(digest, 36), in_base(other, 36), F.lower(in_base(other, 36)),
+        F.translate(in_base(digest, 32), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"))
     random = ids.select(F.explode(notations).alias("value"), F.lit(True).alias("is_random"))
     words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])[A-Za-z_-]{4,}(?![A-Za-z0-9])"), F.lit(0))
     plain = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi").select(
