@@ -3,7 +3,7 @@
 Terms that stand almost only in documents labelled toxic form the lexicon, a
 trie. Each distinct word of the corpus runs through the trie as a Levenshtein
 automaton, so a term with one wrong, missing, extra or swapped-in letter is
-caught too. A hit weighs more with other hits close by and little inside
+caught too, also if a digit or sign stands in for the letter. A hit weighs more with other hits close by and little inside
 quotation marks. A logistic curve turns a document's sum into a score.
 """
 
@@ -97,15 +97,29 @@ class Lexicon:
     trie: LexiconTrie | None = field(default=None, repr=False)
 
     def weigh(self, block: words.Words) -> np.ndarray:
-        """The weight of every word of a block, 0 for most."""
+        """The weight of every word of a block, 0 for most.
+
+        A digit or sign inside a term splits it into two words. Where neither is a
+        hit, both are looked up as one with what stands between them; a hit counts
+        for the first.
+        """
+        weights, owners = self._look_up(block.data, block.hashes, block.starts, block.ends), block.owners()
+        split = np.flatnonzero((block.starts[1:] - block.ends[:-1] == 1) & (owners[1:] == owners[:-1])
+                               & (block.ends[1:] - block.starts[:-1] >= FUZZY_LETTERS) & (weights[1:] == 0) & (weights[:-1] == 0))
+        split = split[~words.WHITE_SPACE[block.data[block.ends[split]]]]
+        starts, ends = block.starts[split], block.ends[split + 1]
+        weights[split] = self._look_up(block.data, words.span_hashes(block.data, starts, ends), starts, ends)
+        return weights
+
+    def _look_up(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         self.trie = self.trie or LexiconTrie(self.terms)
-        distinct, first, inverse = np.unique(block.hashes, return_index=True, return_inverse=True)
+        distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known.hashes) > REMEMBERED_WORDS:
             self.known = words.WordTable()
         new = self.known.missing(distinct)
         if len(new):
-            raw, places = block.data.tobytes(), []
-            for a, b in zip(block.starts[first[new]].tolist(), block.ends[first[new]].tolist()):
+            raw, places = data.tobytes(), []
+            for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist()):
                 term, distance = self.trie.match(raw[a:b].decode("utf-8", "replace").lower())
                 places.append(2 * (term + 1) + distance)
             self.known.add(distinct[new], np.array(places))
