@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vireo.llm import (
-    benchmark_overlap, exact_duplicates, mixing, ngram_join, pseudonyms, quality, secret_scan, token_files, toxicity,
-    url_rules,
+    benchmark_overlap, exact_duplicates, mixing, ngram_join, pseudonyms, quality, repeated_lines, secret_scan,
+    token_files, toxicity, url_rules,
 )
 from vireo.llm.storage import stored
 from vireo.session import run_folder
@@ -106,3 +106,9 @@ def token_table(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "token-files")
     token_files.write_token_files(read_table(spark, base_dir, "documents"), tokenizer_file(), folder)
     return token_files.token_checksums(token_files.read_token_files(spark, folder))
+
+
+def lines_in_few_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many lines each document loses because ten documents or more hold them, and a digest of what stays."""
+    return repeated_lines.without_common_lines(read_table(spark, base_dir, "documents"), threshold=10, min_chars=1).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
