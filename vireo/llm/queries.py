@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vireo.llm import (
     benchmark_overlap, exact_duplicates, mixing, ngram_join, pseudonyms, quality, repeated_lines, secret_scan,
-    token_files, toxicity, url_rules,
+    token_alignment, token_files, toxicity, url_rules,
 )
 from vireo.llm.storage import stored
 from vireo.session import run_folder
@@ -112,3 +112,9 @@ def lines_in_few_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many lines each document loses because ten documents or more hold them, and a digest of what stays."""
     return repeated_lines.without_common_lines(read_table(spark, base_dir, "documents"), threshold=10, min_chars=1).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer line up in every document."""
+    byte_file, piece_file = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_tokenizers(read_table(spark, base_dir, "documents"), byte_file, piece_file).documents
