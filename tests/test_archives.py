@@ -2,16 +2,20 @@
 
 import hashlib
 import io
+import random
 import zipfile
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import scale_dir
 from vireo.operators import archives as ar
 from vireo.plans import archive_jobs as aj
-from vireo.sources.archives import scan_archives
+from vireo.sources.archives import scan_archive_folder, scan_archives
 from vireo.sources.tables import read_table
+from vireo.sources.uploads import read_files
+from vireo.sources.versions import Versions
 
 EXT = (".jpg", ".jpeg", ".png")
 
@@ -97,6 +101,7 @@ def check_all(spark, rows, df):
     got_out = {(r["archive"], r["outcome"]): r["members"] for r in ar.label_audit(scan).collect()}
     assert got_out == dict(outcomes)
     images = ar.image_table(scan)
+    facts = ar.kept_members(scan_archives(df, keep_content=False))
     got_kept = sorted((r["archive"], r["member"], r["filename"], bytes(r["content"]), r["label"])
                       for r in images.collect())
     assert got_kept == sorted(kept)
@@ -108,7 +113,7 @@ def check_all(spark, rows, df):
         balance[(path, sub, label)][0] += 1
         balance[(path, sub, label)][1] += len(data)
     got_bal = {(r["archive"], r["subset"], r["label"]): [r["images"], r["bytes"]]
-               for r in ar.class_balance(images).collect()}
+               for r in ar.class_balance(facts).collect()}
     assert got_bal == dict(balance)
     groups = defaultdict(list)
     for path, name, _, data, label in kept:
@@ -117,7 +122,7 @@ def check_all(spark, rows, df):
     dup = {min((p, n) for p, n, _, _ in g): (len(g), len({p for p, *_ in g}), len({l for _, _, l, _ in g}), g[0][3])
            for g in groups.values() if len(g) >= 2}
     got_dup = {(r["first_archive"], r["first_member"]): (r["copies"], r["archives"], r["labels"], r["size_bytes"])
-               for r in ar.duplicate_contents(images).collect()}
+               for r in ar.duplicate_contents(facts).collect()}
     assert got_dup == dup
     return outcomes
 
@@ -135,15 +140,78 @@ def test_archive_table(spark, scale):
     check_all(spark, rows, read_table(spark, scale_dir(scale), "image_archives"))
 
 
-def test_ingest_job_writes_table_and_reports(spark, tmp_path):
+def kept_rows(images):
+    return sorted((r["archive"].rsplit("/", 1)[-1], r["member"], r["filename"], bytes(r["content"]), r["label"]) for r in images.collect())
+
+
+def test_each_ingest_replaces_the_image_table(spark, tmp_path):
     rows, df = made_up_archives(spark)
-    report = aj.ingest(spark, df, str(tmp_path / "images"), str(tmp_path / "reports"))
     _, _, outcomes, kept = expected(rows)
-    assert report.images.count() == len(kept)
-    assert report.counts["extracted"] == len(kept)
-    assert sorted(r["archive"] for r in report.unreadable_archives.collect()) == \
-        ["/up/cut.zip", "/up/log.txt", "/up/zero.zip"]
-    assert [(r["archive"], r["member"]) for r in report.failed_members.collect()] == \
-        [("/up/b.zip", "pics\\test\\FAKE\\b.JPG")]
-    again = aj.ingest(spark, df, str(tmp_path / "images"), str(tmp_path / "reports2"))
-    assert again.images.count() == len(kept)
+    table = Versions(spark, str(tmp_path / "images"))
+    for run in ("first", "second"):
+        report = aj.ingest(scan_archives(df), table, str(tmp_path / run))
+        assert kept_rows(report.images) == sorted((p.rsplit("/", 1)[-1], *rest) for p, *rest in kept)
+        assert sorted(r["archive"] for r in report.unreadable_archives.collect()) == \
+            ["/up/cut.zip", "/up/log.txt", "/up/zero.zip"]
+        assert [(r["archive"], r["member"]) for r in report.failed_members.collect()] == \
+            [("/up/b.zip", "pics\\test\\FAKE\\b.JPG")]
+        count = lambda *names: sum(n for (_, outcome), n in outcomes.items() if outcome in names)
+        assert report.counts.first().asDict() == {
+            "found": count("real", "fake", "unreadable", "no_label", "other_extension"),
+            "with_extension": count("real", "fake", "unreadable", "no_label"),
+            "labelled": count("real", "fake", "unreadable"), "extracted": len(kept)}
+    aj.ingest(scan_archives(df.where("path = '/up/a.zip'")), table, str(tmp_path / "third"))
+    assert table.read().where("part = 'pictures'").count() == sum(p == "/up/a.zip" for p, *_ in kept)
+
+
+def test_registered_ingest_runs_again(spark, tmp_path):
+    rows, df = made_up_archives(spark)
+    df.write.parquet(str(tmp_path / "image_archives.parquet"))
+    first, second = (kept_rows(aj.ingest_image_archives(spark, str(tmp_path))) for _ in range(2))
+    assert first == second != []
+
+
+def uploaded(spark, folder):
+    """The made-up archives as files, with a larger one among them."""
+    rows, _ = made_up_archives(spark)
+    draw = random.Random(5)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for k in range(400):
+            z.writestr(f"p/{('REAL', 'FAKE')[k % 2]}/{k}.png", draw.randbytes(draw.randrange(3000)))
+    rows.append(("/up/more/large.zip", buf.getvalue()))
+    for path, content in rows:
+        file = folder / path[len("/up/"):]
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+    return rows
+
+
+def test_several_tasks_share_an_archive_file(spark, tmp_path):
+    rows = uploaded(spark, tmp_path)
+    inventory, listing, outcomes, kept = expected(rows)
+    scan = scan_archive_folder(spark, str(tmp_path), range_bytes=50_000)
+    large = scan.where("archive LIKE '%large.zip' AND member IS NOT NULL")
+    tasks = large.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) >= 10 and sum(r["count"] for r in tasks) == 400
+    assert kept_rows(ar.image_table(scan)) == sorted((p.rsplit("/", 1)[-1], *rest) for p, *rest in kept)
+    got = {r["path"].rsplit("/", 1)[-1]: (r["size_bytes"], r["readable"], r["member_count"], r["image_member_count"])
+           for r in ar.inventory(scan).collect()}
+    assert got == {path.rsplit("/", 1)[-1]: facts for path, facts in inventory.items()}
+    images = aj.ingest_archive_folder(spark, str(tmp_path))
+    assert images.count() == len(kept)
+    assert scan_archive_folder(spark, str(tmp_path), keep_content=False).agg(F.count("content"), F.sum("content_bytes")).first()[0] == 0
+
+
+def test_sizes_are_listed_without_opening_files(spark, tmp_path):
+    rows = uploaded(spark, tmp_path)
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 10)  # makes Spark refuse to read any of these files
+    try:
+        sizes = {r["path"].rsplit("/", 1)[-1]: r["size_bytes"] for r in aj.uploaded_file_sizes(spark, str(tmp_path)).collect()}
+        with pytest.raises(Exception, match="maxLength|MAX_LENGTH|exceed"):
+            read_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert sizes == {path.rsplit("/", 1)[-1]: len(content) for path, content in rows if content}
+    # Files read whole by Spark give the same pictures.
+    assert ar.image_table(scan_archives(read_files(spark, str(tmp_path), "*.zip"))).count() == len(expected(rows)[3])

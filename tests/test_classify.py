@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import numpy as np
@@ -128,3 +129,32 @@ def test_word_count_white_space_rule(spark):
         for w in (t or "").split():
             expected[w] = expected.get(w, 0) + 1
     assert got == expected
+
+
+def test_best_model_is_put_into_use(spark, tmp_path):
+    """Made-up models of two weights; the first and second are equally good, a third fits no vector."""
+    at = lambda day: dt.datetime(2026, 1, day)
+    vector = lambda x: [x] + [0.0] * 1279
+    vectors = [(k, "a!b", "m", vector(float(x)), label, at(1)) for k, (x, label) in enumerate([(2, 1), (2, 1), (-1, 0), (1, 0)])]
+    vectors += [(9, "a!b", "m", vector(math.nan), 1, at(1)), (10, "a!b", "m", vector(1.0), None, at(1)), (0, *vectors[0][1:])]
+    models = [("a", 1, 0.1, vector(1.0), 0.0, 0.5, at(3)), ("b", 1, 0.1, vector(2.0), 0.0, 0.5, at(3)),
+              ("c", 1, 0.1, vector(1.0), 0.0, 0.5, at(2)), ("short", 1, 0.1, [1.0], 0.0, 0.5, at(9)), ("d", 1, 0.1, vector(-1.0), 0.0, 0.5, at(8))]
+    base = str(tmp_path)
+    spark.createDataFrame(vectors, "image_id long, source_path string, backbone string, features array<float>, label long, "
+                          "embedded_at timestamp_ntz").write.parquet(f"{base}/image_vectors.parquet")
+    weights = spark.createDataFrame(models, "model_run string, max_iter int, reg_param double, coefficients array<double>, "
+                                    "intercept double, threshold double, trained_at timestamp_ntz")
+    weights.write.parquet(f"{base}/classifier_weights.parquet")
+    assert cj.scoring_model(spark, base).first()["model_run"] == "short"
+    got = {r["model_run"]: (r["rows"], r["accuracy"], r["chosen"]) for r in cj.choose_saved_model(spark, base).collect()}
+    assert got == {"a": (5, 0.8, False), "b": (5, 0.8, True), "c": (5, 0.8, False), "d": (5, 0.2, False), "short": (0, None, False)}
+    assert cj.scoring_model(spark, base).first()["model_run"] == "b"
+    none = cl.with_choice(cl.compare_models(valid(spark, "sf0.01").limit(0), weights)).collect()
+    assert all(tuple(r)[1:] == (0, None, False) for r in none) and len(none) == 5
+
+
+@pytest.mark.parametrize("weight_bytes", [1, 25_000])
+def test_many_models_are_applied_in_parts(spark, monkeypatch, weight_bytes):
+    monkeypatch.setattr(cl, "WEIGHT_BYTES", weight_bytes)
+    scored = cl.score_with_weights(cj.current_scorable(spark, scale_dir("odd")), read_table(spark, scale_dir("odd"), "classifier_weights"))
+    assert_matches_sql(scored, scale_dir("odd"), sql.BATCH_SCORE_SQL)

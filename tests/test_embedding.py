@@ -1,3 +1,6 @@
+import struct
+import zlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from vireo.operators import embedding as em
 from vireo.operators import pictures as pc
 from vireo.plans import archive_jobs as aj
 from vireo.plans import embedding_jobs as ej
+from vireo.sources.uploads import stream_files
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +72,66 @@ def test_batch_size_does_not_change_features(spark, pool_name):
     assert one.keys() == many.keys()
     for k in one:
         assert np.allclose(one[k], many[k], atol=1e-6)
+
+
+def made_up_picture(level):
+    """A grey PNG, written by hand."""
+    chunk = lambda kind, data: struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+    rows = (b"\0" + bytes([level]) * 24) * 8
+    return (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", 8, 8, 8, 2, 0, 0, 0))
+            + chunk(b"IDAT", zlib.compress(rows)) + chunk(b"IEND", b""))
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    """REAL from a mean grey of 128 on, for a network that returns the three channel means."""
+    return spark.createDataFrame([("grey", [1.0, 1.0, 1.0], 0.0, 0.5)], "model_run string, coefficients array<double>, "
+                                 "intercept double, threshold double")
+
+
+def test_arriving_files_are_scored_once(spark, tmp_path, model):
+    network, inbox = tmp_path / "pool.onnx", tmp_path / "in"
+    network.write_bytes(pool_model())
+
+    def arrive(day, levels):
+        folder = inbox / day / "review" / "REAL"
+        folder.mkdir(parents=True)
+        for level in levels:
+            (folder / f"{level}.png").write_bytes(made_up_picture(level))
+        (folder / "notes.json").write_text("{}")
+        (folder / "cut.png").write_bytes(made_up_picture(7)[:40])
+
+    def run():
+        return ej.score_arriving_files(stream_files(spark, str(inbox), max_files=3), model, str(network), str(tmp_path / "out"),
+                                       size=(8, 8), mean=(0.5,) * 3, std=(1.0,) * 3)
+
+    arrive("01", range(0, 100, 10))
+    assert run().count() == 10
+    arrive("02", range(100, 250, 10))
+    run()
+    scores = run().collect()
+    assert sorted(int(r["filename"][:-4]) for r in scores) == list(range(0, 250, 10))
+    for r in scores:
+        p = 1 / (1 + np.exp(-3 * (int(r["filename"][:-4]) / 255 - 0.5)))
+        assert r["p_real"] == pytest.approx(p, abs=1e-6)
+        assert r["predicted"] == ("REAL" if p > 0.5 else "FAKE") and r["p_fake"] == pytest.approx(1 - p, abs=1e-6)
+
+
+def test_jobs_write_vectors_and_scores(spark, tmp_path, model):
+    network, base = tmp_path / "pool.onnx", scale_dir("odd")
+    network.write_bytes(pool_model())
+    plain = dict(size=(32, 32), mean=(0.5,) * 3, std=(1.0,) * 3)
+    table = ej.extract_features(spark, base, str(network), str(tmp_path / "features"), **plain)
+    kept = aj.extracted_images(spark, base)
+    intact = {(r["archive"], r["member"]): r["label"] for r in pc.picture_facts(kept, ["archive", "member", "label"]).where("decodable").collect()}
+    rows = table.collect()
+    assert {(r["archive"], r["member"]): r["label"] for r in rows} == intact and len(rows) == len(intact)
+    assert all(r["source_path"] == f"{r['archive']}!{r['member']}" and len(r["features"]) == 3 for r in rows)
+
+    files = tmp_path / "tables"
+    spark.createDataFrame([(f"/data/{k}.png", made_up_picture(k)) for k in (0, 200)] + [("/data/x.txt", b"")], "path string, content binary"
+                          ).write.parquet(str(files / "image_files.parquet"))
+    model.withColumn("trained_at", F.current_timestamp()).write.parquet(str(files / "classifier_weights.parquet"))
+    scored = ej.score_new_images(spark, str(files), str(network), str(tmp_path / "new"), **plain)
+    assert {r["filename"]: r["predicted"] for r in scored.collect()} == {"0.png": "FAKE", "200.png": "REAL"}
+    assert spark.read.parquet(str(tmp_path / "new" / "vectors")).count() == 2

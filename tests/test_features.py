@@ -10,6 +10,7 @@ from vireo.operators import features_sql as sql
 from vireo.operators import neighbors as nb
 from vireo.plans import feature_jobs as fj
 from vireo.sources.tables import read_table
+from vireo.sources.versions import Versions
 
 SCALES = ["sf0.01", "odd"]
 
@@ -34,9 +35,10 @@ def test_quarantine_matches_sql(spark, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_merge_matches_sql_and_is_idempotent(spark, scale, tmp_path):
     v = vectors(spark, scale)
-    once = fj.merge_into_table(spark, None, v, str(tmp_path / "v1"))
+    table = Versions(spark, str(tmp_path))
+    once = table.publish(fe.merge_batches(table.read(), v))
     assert_matches_sql(once, scale_dir(scale), sql.MERGED_SQL)
-    twice = fj.merge_into_table(spark, str(tmp_path / "v1"), v, str(tmp_path / "v2"))
+    twice = table.publish(fe.merge_batches(table.read(), v))
     assert same_rows(rows_of_spark(once.select("image_id", "embedded_at", "source_path")),
                      rows_of_spark(twice.select("image_id", "embedded_at", "source_path"))) is None
     assert once.count() == v.select("image_id").distinct().count()

@@ -4,7 +4,6 @@ import datetime as dt
 
 from vireo.operators import flights, model_runs
 from vireo.plans import feature_jobs, model_run_jobs
-from vireo.session import current_version, new_version
 from vireo.sources.tables import FLIGHT_FIELDS
 
 SCORED = "image_id long, model_run string, label long, prediction double, probability array<double>, scored_at timestamp_ntz"
@@ -40,12 +39,3 @@ def test_standing_tables_are_updated(spark, tmp_path):
             "overwrite").parquet(f"{base}/scored_images.parquet")
         latest = model_run_jobs.latest_prediction_per_image(spark, base)
     assert [r["prediction"] for r in latest.collect()] == [1.0]
-
-
-def test_only_complete_versions_count(spark):
-    assert current_version(spark, "never-written") is None
-    first, second = new_version(spark, "numbers"), new_version(spark, "numbers")
-    spark.range(1).write.parquet(first)
-    assert current_version(spark, "numbers").endswith(first.rsplit("/", 1)[1])
-    spark.range(1).write.parquet(second)
-    assert current_version(spark, "numbers").endswith(second.rsplit("/", 1)[1])

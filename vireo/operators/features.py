@@ -56,14 +56,15 @@ def rejected_rows(vectors: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
 def latest_per_image(vectors: DataFrame) -> DataFrame:
     """One current row per ``image_id``: the one with the latest ``embedded_at``.
 
-    ``max_by`` is a declarative aggregate, so every map task keeps only its
-    own latest row per id before the shuffle; an id delivered in many batches
-    costs one row per task, not one row per delivery.
+    The latest time of each id comes from the two key columns alone. Whole rows
+    then meet it in a hash join, so vectors are moved once and never sorted. Only
+    rows that a retried batch repeats, with the same id and time, are aggregated.
     """
-    cols = [c for c in vectors.columns if c != "image_id"]
-    latest = F.max_by(F.struct(*cols), F.col("embedded_at"))
-    return (vectors.groupBy("image_id").agg(latest.alias("row"))
-            .select("image_id", *[F.col(f"row.{c}").alias(c) for c in cols]))
+    stamps = vectors.groupBy("image_id", "embedded_at").agg(F.count(F.lit(1)).alias("repeats"))
+    latest = stamps.groupBy("image_id").agg(F.max(F.struct("embedded_at", "repeats")).alias("latest")).select("image_id", "latest.*")
+    current = vectors.join(latest.hint("shuffle_hash"), ["image_id", "embedded_at"])
+    repeated = current.where("repeats > 1").groupBy("image_id").agg(F.first(F.struct(*vectors.columns)).alias("row"))
+    return current.where("repeats = 1").select(*vectors.columns).union(repeated.select("row.*"))
 
 
 def merge_batches(current: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -1,18 +1,18 @@
-"""Jobs over uploaded picture archives (``image_archives``)."""
+"""Jobs over uploaded picture archives (``image_archives``, or a folder of ZIP files)."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vireo.functions.labels import has_image_extension, label_from_member
 from vireo.operators import archives as ar
-from vireo.session import checkpoint_root, run_folder
-from vireo.sources.archives import scan_archives
+from vireo.session import run_folder, source_key
+from vireo.sources.archives import scan_archive_folder, scan_archives
 from vireo.sources.tables import read_table, write_parquet
+from vireo.sources.uploads import read_files
+from vireo.sources.versions import Versions, standing
 
 
 def _archives(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -21,48 +21,61 @@ def _archives(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @dataclass
 class IngestReport:
+    """The image table, and what the ingest left out or counted."""
+
     images: DataFrame
     unreadable_archives: DataFrame
     failed_members: DataFrame
-    counts: dict
+    counts: DataFrame
 
 
-def ingest(spark: SparkSession, archives: DataFrame, out_path: str, report_dir: str) -> IngestReport:
-    """Extract labelled pictures from ``archives`` into a Parquet image table at ``out_path``.
+def ingest(scan: DataFrame, table: Versions, report_dir: str) -> IngestReport:
+    """Publish the labelled pictures of ``scan`` as the new version of the image table.
 
-    The scan is kept on local disk while three outputs are written from it:
-    the image table (replacing any earlier one), the archives that could not
-    be opened, and the members whose data failed to decompress. Stage counts
-    come from one aggregate over the persisted scan, so the archives are not
-    opened again. (An ``observe`` call would save that pass, but it leaves an
-    observation manager on the session that later MLlib fits cannot
-    serialize.) A lost executor's blocks are recomputed from the archive table.
+    The archives are opened once. Pictures and the record of all other entries
+    are written together, in the partitions ``part=pictures`` and ``part=rest``; the
+    reports are read from there and written as small tables below ``report_dir``.
     """
-    scan = scan_archives(archives).persist(StorageLevel.DISK_ONLY)
-    try:
-        entries = ar.with_outcome(scan)
-        write_parquet(ar.image_table(entries), out_path)
-        write_parquet(scan.where(~F.col("readable")).select("archive", "size_bytes", "archive_error"),
-                      f"{report_dir}/unreadable_archives")
-        write_parquet(entries.where(F.col("outcome") == "unreadable").select("archive", "member", "member_error"),
-                      f"{report_dir}/failed_members")
-        counts = entries.agg(
-            F.count_if(~F.col("is_dir")).alias("found"),
-            F.count_if(~F.col("is_dir") & has_image_extension("member")).alias("with_extension"),
-            F.count_if(~F.col("is_dir") & has_image_extension("member")
-                       & label_from_member("member").isNotNull()).alias("labelled"),
-            F.count_if(F.col("outcome").isin("real", "fake")).alias("extracted")).first().asDict()
-    finally:
-        scan.unpersist()
-    return IngestReport(spark.read.parquet(out_path), spark.read.parquet(f"{report_dir}/unreadable_archives"),
-                        spark.read.parquet(f"{report_dir}/failed_members"), counts)
+    record = table.publish(ar.ingest_record(scan), partition_by=["part"])
+    left_out = record.where("part = 'rest'")
+    reports = {
+        "unreadable_archives": left_out.where("outcome = 'unreadable_archive'").select(
+            "archive", "size_bytes", F.col("error").alias("archive_error")),
+        "failed_members": left_out.where("outcome = 'unreadable'").select("archive", "member", F.col("error").alias("member_error")),
+        "counts": ar.ingest_counts(record),
+    }
+    for name, report in reports.items():
+        write_parquet(report, f"{report_dir}/{name}")
+    spark = scan.sparkSession
+    return IngestReport(record.where("part = 'pictures'").select("archive", "member", "filename", "content", "label"),
+                        *(spark.read.parquet(f"{report_dir}/{name}") for name in reports))
+
+
+def _announced(report: IngestReport) -> DataFrame:
+    print(f"ingest counts: {report.counts.first().asDict()}")
+    return report.images
+
+
+def image_versions(spark: SparkSession, source: str) -> Versions:
+    """The image tables made from one folder of tables or files."""
+    return standing(spark, f"images-{source_key(source)}")
 
 
 def ingest_image_archives(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = run_folder(spark, "ingest_image_archives")
-    report = ingest(spark, _archives(spark, base_dir), f"{checkpoint_root(spark)}/vireo/tables/images", folder)
-    print(f"ingest counts: {report.counts}")
-    return report.images
+    """The labelled pictures of the archive table, replacing those of the last run."""
+    return _announced(ingest(scan_archives(_archives(spark, base_dir)), image_versions(spark, base_dir),
+                             run_folder(spark, "ingest_image_archives")))
+
+
+def ingest_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The same from ZIP files in a folder; several tasks share a large archive."""
+    return _announced(ingest(scan_archive_folder(spark, folder), image_versions(spark, folder),
+                             run_folder(spark, "ingest_archive_folder")))
+
+
+def uploaded_file_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and time of every uploaded file; no file is opened."""
+    return ar.sizes(read_files(spark, folder))
 
 
 def archive_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,7 +87,7 @@ def list_archive_members(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def member_label_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ar.label_audit(scan_archives(_archives(spark, base_dir)))
+    return ar.label_audit(scan_archives(_archives(spark, base_dir), keep_content=False))
 
 
 def extracted_images(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,8 +95,8 @@ def extracted_images(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def archive_class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ar.class_balance(extracted_images(spark, base_dir))
+    return ar.class_balance(ar.kept_members(scan_archives(_archives(spark, base_dir), keep_content=False)))
 
 
 def duplicate_images_by_content(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ar.duplicate_contents(extracted_images(spark, base_dir))
+    return ar.duplicate_contents(ar.kept_members(scan_archives(_archives(spark, base_dir), keep_content=False)))

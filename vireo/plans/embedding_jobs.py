@@ -14,6 +14,7 @@ from vireo.operators import classify as cl
 from vireo.operators import embedding as em
 from vireo.operators.pictures import CHANNEL_MEAN, CHANNEL_STD
 from vireo.plans.archive_jobs import extracted_images
+from vireo.plans.classify_jobs import scoring_model
 from vireo.sources.tables import read_table, write_parquet
 from vireo.streaming.jobs import picture_files
 from vireo.streaming.sources import run_until_caught_up, stream_table
@@ -50,38 +51,40 @@ def new_picture_files(files: DataFrame) -> DataFrame:
                                        label_from_path("path").alias("label"), "content")
 
 
-def score_embedded(feats: DataFrame, weights: DataFrame) -> DataFrame:
-    """Class, confidence and both probabilities of embedded pictures under the latest saved model."""
-    model = cl.latest_weights(weights).select("model_run", "coefficients", "intercept", "threshold",
-                                              F.size("coefficients").alias("width"))
-    joined = feats.withColumn("width", F.size("features")).join(F.broadcast(model), "width")
-    p = 1.0 / (1.0 + F.exp(-cl.linear_score()))
-    scored = joined.select("path", "filename", "model_run", p.alias("p_real"), "threshold")
-    return scored.select(
-        "path", "filename", "model_run",
-        F.when(F.col("p_real") > F.col("threshold"), "REAL").otherwise("FAKE").alias("predicted"),
-        (100.0 * F.greatest(F.col("p_real"), 1.0 - F.col("p_real"))).alias("confidence"),
-        (1.0 - F.col("p_real")).alias("p_fake"), "p_real")
+def score_embedded(feats: DataFrame, model: DataFrame) -> DataFrame:
+    """Class, confidence and both probabilities of embedded pictures under a saved model."""
+    return cl.real_probability(feats, model, ["path", "filename"]).select(
+        "path", "filename", "model_run", F.when(cl.predicted_class() == 1, "REAL").otherwise("FAKE").alias("predicted"),
+        cl.confidence().alias("confidence"), (1.0 - F.col("p_real")).alias("p_fake"), "p_real")
 
 
 def score_new_images(spark: SparkSession, base_dir: str, model_path: str, out_dir: str,
                      size=em.DEFAULT_SIZE, mean=CHANNEL_MEAN, std=CHANNEL_STD) -> DataFrame:
-    """Embed the picture files, save their vectors, and report each picture's class."""
+    """Embed the picture files, save their vectors, and report each picture's class under the model in use."""
     name = em.ship_model(spark, model_path)
     files = spread(new_picture_files(read_table(spark, base_dir, "image_files")), ["path"])
     feats = em.embed_pictures(files, name, ["path", "filename", "label"], size=size, mean=mean, std=std)
     write_parquet(feats, f"{out_dir}/vectors")
     saved = spark.read.parquet(f"{out_dir}/vectors")
-    return score_embedded(saved, read_table(spark, base_dir, "classifier_weights"))
+    return score_embedded(saved, scoring_model(spark, base_dir))
 
 
-def stream_score_images(spark: SparkSession, base_dir: str, model_path: str, out_dir: str,
-                        size=em.DEFAULT_SIZE, mean=CHANNEL_MEAN, std=CHANNEL_STD) -> DataFrame:
-    """Embed and score picture files as they arrive, appending results; resumes from its checkpoint."""
-    name = em.ship_model(spark, model_path)
-    files = new_picture_files(stream_table(spark, base_dir, "image_files"))
-    feats = em.embed_pictures(files, name, ["path", "filename", "label"], size=size, mean=mean, std=std)
-    scored = score_embedded(feats, read_table(spark, base_dir, "classifier_weights"))
-    writer = scored.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/scores")
+def score_arriving_files(files: DataFrame, model: DataFrame, network: str, out_dir: str,
+                         size=em.DEFAULT_SIZE, mean=CHANNEL_MEAN, std=CHANNEL_STD) -> DataFrame:
+    """Embed and score the pictures of a stream of files and append the results to ``out_dir``.
+
+    ``files`` has ``path`` and ``content``, as from ``stream_files`` or a streamed
+    table; ``model`` is one saved classifier and ``network`` the ONNX file. Call it
+    again with the same ``out_dir`` to go on after a stop: each file is scored once.
+    """
+    spark = files.sparkSession
+    feats = em.embed_pictures(new_picture_files(files), em.ship_model(spark, network), ["path", "filename", "label"],
+                              size=size, mean=mean, std=std)
+    writer = score_embedded(feats, model).writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/scores")
     run_until_caught_up(writer, f"{out_dir}/checkpoint")
     return spark.read.parquet(f"{out_dir}/scores")
+
+
+def stream_score_images(spark: SparkSession, base_dir: str, model_path: str, out_dir: str) -> DataFrame:
+    """Score the files that arrive in the ``image_files`` table with the model in use."""
+    return score_arriving_files(stream_table(spark, base_dir, "image_files"), scoring_model(spark, base_dir), model_path, out_dir)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +9,9 @@ from pyspark.sql import functions as F
 
 from vireo.operators import features as fe
 from vireo.operators import neighbors as nb
-from vireo.session import current_version, new_version, run_folder, source_key
+from vireo.session import run_folder, source_key
 from vireo.sources.tables import read_table, write_parquet
-
-LOG = logging.getLogger(__name__)
+from vireo.sources.versions import standing
 
 
 def _vectors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,11 +43,12 @@ def feature_profile(spark: SparkSession, table: DataFrame, preview_rows: int = 3
 
 
 def profile_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Logs row count, columns and a preview of the feature table; returns the label counts."""
+    """The label counts; row count, columns and a preview are written as small tables and printed."""
     profile = feature_profile(spark, _vectors(spark, base_dir))
+    folder = run_folder(spark, "profile_features")
     for name in ("row_count", "schema", "preview"):
-        for row in getattr(profile, name).collect():  # one row, one for each column, and three
-            LOG.info("%s: %s", name, row.asDict())
+        write_parquet(getattr(profile, name), f"{folder}/{name}")
+        spark.read.parquet(f"{folder}/{name}").show(truncate=False)
     return profile.labels
 
 
@@ -64,17 +63,10 @@ def validate_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/quarantine")
 
 
-def merge_into_table(spark: SparkSession, table_path: str | None, batch: DataFrame, out_path: str) -> DataFrame:
-    """Merge ``batch`` into the table at ``table_path`` (if any) and write the result to ``out_path``."""
-    current = spark.read.parquet(table_path) if table_path else None
-    write_parquet(fe.merge_batches(current, batch), out_path)
-    return spark.read.parquet(out_path)
-
-
 def merge_feature_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merges the delivered rows into the standing feature table of their source; a repeated run changes nothing."""
-    table = f"current_features-{source_key(base_dir)}"
-    return merge_into_table(spark, current_version(spark, table), _vectors(spark, base_dir), new_version(spark, table))
+    table = standing(spark, f"current_features-{source_key(base_dir)}")
+    return table.publish(fe.merge_batches(table.read(), _vectors(spark, base_dir)))
 
 
 def feature_column_stats(spark: SparkSession, base_dir: str) -> DataFrame:

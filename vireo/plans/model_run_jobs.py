@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vireo.operators import model_runs as mr
-from vireo.session import new_version, source_key
-from vireo.sources.tables import read_table, write_parquet
+from vireo.session import source_key
+from vireo.sources.tables import read_table
+from vireo.sources.versions import standing
 
 
 def _scored(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,9 +49,8 @@ def misclassified_images_report(spark: SparkSession, base_dir: str) -> DataFrame
 
 def latest_prediction_per_image(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current prediction per picture, written as the new version of a standing table."""
-    out = new_version(spark, f"current_predictions-{source_key(base_dir)}")
-    write_parquet(mr.latest_prediction(_scored(spark, base_dir)), out)
-    return spark.read.parquet(out)
+    table = standing(spark, f"current_predictions-{source_key(base_dir)}")
+    return table.publish(mr.latest_prediction(_scored(spark, base_dir)))
 
 
 def prediction_drift_by_day(spark: SparkSession, base_dir: str) -> DataFrame:

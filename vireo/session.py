@@ -75,29 +75,6 @@ def local_path(uri: str) -> str | None:
     return uri
 
 
-def new_version(spark: SparkSession, table: str) -> str:
-    """A folder for the next version of a standing table; earlier versions stay readable."""
-    return f"{checkpoint_root(spark)}/vireo/tables/{table}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def current_version(spark: SparkSession, table: str) -> str | None:
-    """The folder of the newest version that was written completely, or None."""
-    return newest_complete(spark, f"{checkpoint_root(spark)}/vireo/tables/{table}")
-
-
-def newest_complete(spark: SparkSession, folder: str) -> str | None:
-    """The last by name of the complete tables in ``folder``, or None."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return max((f.getPath().getParent().toString() for f in found or ()), default=None)
-
-
 def source_key(base_dir: str) -> str:
     """A short name for a folder of source tables, so that each has standing tables of its own."""
     return hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
-
-
-def model_folder(spark: SparkSession, name: str) -> str:
-    """A folder for the next save of a model; earlier ones stay, and the newest comes last by name."""
-    return f"{checkpoint_root(spark)}/vireo/models/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

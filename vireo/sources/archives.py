@@ -1,33 +1,44 @@
-"""ZIP archives held in a binary-file table, read on the executors.
+"""ZIP archives of pictures, read on the executors.
 
-Input rows look like Spark's ``binaryFile`` source: ``path`` and ``content``
-(the whole file). Each task opens its own archives from the bytes it already
-holds; nothing is collected or broadcast from the driver. Only the central
-directory is parsed to list entries, and only entries whose names carry a
-picture extension are decompressed (their CRC is verified while reading), so
-text files, resource forks and directories cost nothing beyond the listing.
+Archives come either as rows of a binary-file table (``scan_archives``) or as
+files in a folder (``scan_archive_folder``). A table row arrives whole in one
+task. A file is read in ranges: each task opens the archive, takes its member
+directory, and unpacks the members that start within its own byte range. So
+several tasks share a large archive, and none holds all of it.
+
+Only entries whose names carry a picture extension are decompressed (their CRC
+is verified while reading), so text files, resource forks and directories cost
+nothing beyond the listing. Jobs that need only the size or digest of a picture
+leave its bytes in the task that read them.
 
 One row per entry is emitted, plus one marker row per archive (``member``
 null) that carries the archive's size and whether it could be opened, so an
 archive that cannot be read, or that has no entries, still appears in reports.
-
-The scan runs right after the file scan, before any shuffle, so each Arrow
-batch holds at most one input split of archives (``spark.sql.files.maxPartitionBytes``);
-output batches are cut at :data:`OUTPUT_BATCH_BYTES` of extracted content.
 """
 
 from __future__ import annotations
 
+import hashlib
 import io
 import zipfile
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import IO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from vireo.functions.labels import IMAGE_EXTENSIONS
+from vireo.session import local_path
 
 OUTPUT_BATCH_BYTES = 32 * 1024 * 1024
+OUTPUT_BATCH_ROWS = 10_000
+#: Archive bytes that one task unpacks when archives are read from a folder.
+RANGE_BYTES = 128 * 1024 * 1024
+READ_BUFFER_BYTES = 1024 * 1024
 
 ENTRY_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType(), False),
@@ -39,76 +50,161 @@ ENTRY_SCHEMA = T.StructType([
     T.StructField("size", T.LongType(), True),
     T.StructField("compressed_size", T.LongType(), True),
     T.StructField("content", T.BinaryType(), True),
+    T.StructField("content_bytes", T.LongType(), True),
+    T.StructField("content_sha256", T.BinaryType(), True),
     T.StructField("member_error", T.StringType(), True),
 ])
 
-_ARROW_SCHEMA = pa.schema([
-    pa.field("archive", pa.string(), False),
-    pa.field("size_bytes", pa.int64(), False),
-    pa.field("readable", pa.bool_(), False),
-    pa.field("archive_error", pa.string()),
-    pa.field("member", pa.string()),
-    pa.field("is_dir", pa.bool_()),
-    pa.field("size", pa.int64()),
-    pa.field("compressed_size", pa.int64()),
-    pa.field("content", pa.binary()),
-    pa.field("member_error", pa.string()),
-])
+_ARROW_TYPES = {T.StringType: pa.string(), T.LongType: pa.int64(), T.BooleanType: pa.bool_(), T.BinaryType: pa.binary()}
+_ARROW_SCHEMA = pa.schema([pa.field(f.name, _ARROW_TYPES[type(f.dataType)], f.nullable) for f in ENTRY_SCHEMA])
+
+
+@dataclass(frozen=True)
+class Wanted:
+    """What to take of each picture: nothing but its listing, its size and digest, or its bytes too."""
 
+    data: bool = True
+    content: bool = True
 
-def _wants_data(name: str) -> bool:
+
+def _is_picture(name: str) -> bool:
     return not name.endswith("/") and name.lower().endswith(IMAGE_EXTENSIONS)
 
 
-def _read_member(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[bytes | None, str | None]:
+def _facts(zf: zipfile.ZipFile, info: zipfile.ZipInfo, wanted: Wanted) -> dict:
     try:
         with zf.open(info) as handle:
-            return handle.read(), None
+            data = handle.read()
     except Exception as exc:
-        return None, f"{type(exc).__name__}: {exc}"
+        return {"member_error": f"{type(exc).__name__}: {exc}"}
+    return {"content": data if wanted.content else None, "content_bytes": len(data),
+            "content_sha256": hashlib.sha256(data).digest()}
 
 
-def _entries(path: str, content: bytes | None, extract: bool):
-    data = content or b""
+def _entries(path: str, size: int, file: IO[bytes], wanted: Wanted, start: int = 0, end: int | None = None) -> Iterator[dict]:
+    """Rows of the members that start from byte ``start`` up to ``end``; the marker row belongs to the first byte."""
+    archive = {"archive": path, "size_bytes": size, "readable": True}
     try:
-        zf = zipfile.ZipFile(io.BytesIO(data))
+        zf = zipfile.ZipFile(file)
         infos = zf.infolist()
     except Exception as exc:
-        yield (path, len(data), False, f"{type(exc).__name__}: {exc}", None, None, None, None, None, None)
+        if start == 0:
+            yield archive | {"readable": False, "archive_error": f"{type(exc).__name__}: {exc}"}
         return
-    yield (path, len(data), True, None, None, None, None, None, None, None)
+    if start == 0:
+        yield archive
     with zf:
         for info in infos:
+            if info.header_offset < start or end is not None and info.header_offset >= end:
+                continue
             name = info.filename
-            blob, error = (None, None)
-            if extract and _wants_data(name):
-                blob, error = _read_member(zf, info)
-            yield (path, len(data), True, None, name, name.endswith("/"), info.file_size, info.compress_size,
-                   blob, error)
-
-
-def _scan(batches, extract: bool):
-    names = _ARROW_SCHEMA.names
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        rows, held = [], 0
-        for i, path in enumerate(paths):
-            content = contents[i].as_py()
-            for row in _entries(path, content, extract):
-                rows.append(row)
-                held += len(row[8] or b"")
-                if held >= OUTPUT_BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema=_ARROW_SCHEMA)
-                    rows, held = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema=_ARROW_SCHEMA)
-
-
-def scan_archives(archives: DataFrame, extract: bool = True) -> DataFrame:
+            yield archive | {"member": name, "is_dir": name.endswith("/"), "size": info.file_size,
+                             "compressed_size": info.compress_size,
+                             **(_facts(zf, info, wanted) if wanted.data and _is_picture(name) else {})}
+
+
+def _batched(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    held, weight = [], 0
+    for row in rows:
+        held.append(row)
+        weight += len(row.get("content") or b"")
+        if weight >= OUTPUT_BATCH_BYTES or len(held) == OUTPUT_BATCH_ROWS:
+            yield pa.RecordBatch.from_pylist(held, schema=_ARROW_SCHEMA)
+            held, weight = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema=_ARROW_SCHEMA)
+
+
+def scan_archives(archives: DataFrame, extract: bool = True, keep_content: bool = True) -> DataFrame:
     """Entry rows (and one marker row per archive) of every archive in ``archives``.
 
     ``archives`` needs ``path`` and ``content``. With ``extract`` false only
-    the member directories are read and ``content`` is always null.
+    the member directories are read. Without ``keep_content``, pictures are
+    unpacked and checked, but only their size and digest are returned.
+    """
+    wanted = Wanted(extract, keep_content)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                data = content.as_py() or b""
+                yield from _entries(path.as_py(), len(data), io.BytesIO(data), wanted)
+
+    return archives.select("path", "content").mapInArrow(lambda batches: _batched(rows(batches)), ENTRY_SCHEMA)
+
+
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a Hadoop-style address and the path within it."""
+    plain = local_path(uri)
+    if plain is not None:
+        return fs.LocalFileSystem(), plain
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+@dataclass
+class MemberRanges(InputPartition):
+    """Byte ranges ``(path, file size, start, end)`` that one task unpacks."""
+
+    ranges: list[tuple[str, int, int, int]]
+
+
+class ArchiveFolderReader(DataSourceReader):
+    def __init__(self, folder: str, range_bytes: int, wanted: Wanted):
+        self.folder, self.range_bytes, self.wanted = folder, range_bytes, wanted
+
+    def partitions(self) -> list[MemberRanges]:
+        """Large archives are cut into ranges, small ones share a task. Only names and sizes are looked up."""
+        system, root = _file_system(self.folder)
+        files = [f for f in system.get_file_info(fs.FileSelector(root, recursive=True)) if f.type == fs.FileType.File]
+        tasks, room = [], 0
+        for file in sorted(files, key=lambda f: f.path):
+            for start in range(0, max(file.size, 1), self.range_bytes):
+                end = min(start + self.range_bytes, file.size)
+                if end - start > room:
+                    tasks.append(MemberRanges([]))
+                    room = self.range_bytes
+                tasks[-1].ranges.append((file.path, file.size, start, end))
+                room -= end - start
+        return tasks or [MemberRanges([])]
+
+    def read(self, partition: MemberRanges) -> Iterator[pa.RecordBatch]:
+        system, _ = _file_system(self.folder)
+
+        def rows() -> Iterator[dict]:
+            for path, size, start, end in partition.ranges:
+                with io.BufferedReader(system.open_input_file(path), READ_BUFFER_BYTES) as file:
+                    if size <= READ_BUFFER_BYTES:
+                        file = io.BytesIO(file.read())
+                    yield from _entries(path, size, file, self.wanted, start, end)
+
+        return _batched(rows())
+
+
+class ArchiveFolder(DataSource):
+    """``spark.read.format("archive_folder").load(folder)``: the entries of all archives below a folder.
+
+    Options: ``extract`` and ``keepContent`` (``true``) as in ``scan_archives``,
+    and ``rangeBytes``, the share of an archive that one task unpacks.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "archive_folder"
+
+    def schema(self) -> T.StructType:
+        return ENTRY_SCHEMA
+
+    def reader(self, schema: T.StructType) -> ArchiveFolderReader:
+        wanted = Wanted(*(self.options.get(name, "true").lower() == "true" for name in ("extract", "keepContent")))
+        return ArchiveFolderReader(self.options["path"], int(self.options.get("rangeBytes", RANGE_BYTES)), wanted)
+
+
+def scan_archive_folder(spark: SparkSession, folder: str, extract: bool = True, keep_content: bool = True,
+                        range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """As ``scan_archives``, for the files below ``folder``; ``archive`` is the path within its file system.
+
+    The executors must reach the folder by pyarrow's file systems: a mounted path, ``hdfs:``, ``s3a:``, ``gs:`` or ``abfs:``.
     """
-    return archives.select("path", "content").mapInArrow(lambda it: _scan(it, extract), ENTRY_SCHEMA)
+    spark.dataSource.register(ArchiveFolder)
+    return (spark.read.format("archive_folder").option("extract", str(extract)).option("keepContent", str(keep_content))
+            .option("rangeBytes", range_bytes).load(folder))

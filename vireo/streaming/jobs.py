@@ -9,9 +9,6 @@ running aggregates in the checkpointed state store and publish the whole
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,19 +17,19 @@ from vireo.operators import classify as cl
 from vireo.operators import features as fe
 from vireo.operators import flights as fl
 from vireo.operators import pictures as pc
-from vireo.session import newest_complete
 from vireo.sources.tables import read_table
+from vireo.sources.versions import Versions
 from vireo.streaming.sources import run_until_caught_up, stream_table
 
 ARRIVAL_DATE_RE = r"/data/incoming/([0-9]{4})/([0-9]{2})/([0-9]{2})/"
 
 
-def _new_version(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """Writes a batch's whole table to a folder of its own, so readers of an earlier version aren't disturbed."""
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{out_dir}/versions/{batch_id:012d}-{uuid.uuid4().hex[:8]}")
-
-    return publish
+def _publish_totals(totals: DataFrame, out_dir: str) -> DataFrame:
+    """Bring ``totals`` up to date and return them; each batch writes the whole table as a new version."""
+    versions = Versions(totals.sparkSession, f"{out_dir}/versions")
+    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda batch, _: versions.publish(batch))
+    run_until_caught_up(writer, f"{out_dir}/checkpoint")
+    return versions.read()
 
 
 # ---------------------------------------------------------------- monthly delay means
@@ -51,10 +48,7 @@ def publish_monthly_means(spark: SparkSession, base_dir: str, out_dir: str) -> D
     Each batch writes the complete table as a new version; a replayed batch
     writes the same table again rather than add to it.
     """
-    lines = stream_table(spark, base_dir, "flight_records")
-    writer = monthly_means_query(lines).writeStream.outputMode("complete").foreachBatch(_new_version(out_dir))
-    run_until_caught_up(writer, f"{out_dir}/checkpoint")
-    return spark.read.parquet(newest_complete(spark, f"{out_dir}/versions"))
+    return _publish_totals(monthly_means_query(stream_table(spark, base_dir, "flight_records")), out_dir)
 
 
 # ---------------------------------------------------------------- vector scoring
@@ -66,15 +60,9 @@ def scorable_rows(vectors: DataFrame) -> DataFrame:
 
 
 def score_vector_stream(vectors: DataFrame, weights: DataFrame) -> DataFrame:
-    """Score arriving vectors with the latest saved model (joined on width, model side broadcast)."""
-    model = cl.latest_weights(weights).select(
-        "coefficients", "intercept", "threshold", F.size("coefficients").alias("width"))
-    rows = scorable_rows(vectors).withColumn("width", F.size("features"))
-    joined = rows.join(F.broadcast(model), "width")
-    p = 1.0 / (1.0 + F.exp(-cl.linear_score()))
-    return joined.select("image_id", "embedded_at", "label", p.alias("p_real"), "threshold").select(
-        "image_id", "embedded_at", "label", "p_real",
-        F.when(F.col("p_real") > F.col("threshold"), 1.0).otherwise(0.0).alias("prediction"))
+    """Score arriving vectors with the latest saved model."""
+    scored = cl.real_probability(scorable_rows(vectors), cl.latest_weights(weights), ["image_id", "embedded_at", "label"])
+    return scored.select("image_id", "embedded_at", "label", "p_real", cl.predicted_class().alias("prediction"))
 
 
 def append_vector_scores(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
@@ -132,7 +120,4 @@ def daily_arrivals_query(files: DataFrame) -> DataFrame:
 
 
 def publish_daily_arrivals(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    files = stream_table(spark, base_dir, "image_files")
-    writer = daily_arrivals_query(files).writeStream.outputMode("complete").foreachBatch(_new_version(out_dir))
-    run_until_caught_up(writer, f"{out_dir}/checkpoint")
-    return spark.read.parquet(newest_complete(spark, f"{out_dir}/versions"))
+    return _publish_totals(daily_arrivals_query(stream_table(spark, base_dir, "image_files")), out_dir)
