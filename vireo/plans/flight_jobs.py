@@ -7,10 +7,15 @@ persist output write below a fresh run folder in the shared checkpoint root.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vireo.functions.text import trim_ctl
+from vireo.operators import flight_network as fn
 from vireo.operators import flights as fl
+from vireo.operators.field_profile import profile_fields
 from vireo.session import run_folder
 from vireo.sources.tables import read_flight_extracts, read_table, write_delimited, write_parquet
 
@@ -152,3 +157,29 @@ def delay_percentiles_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinct_aircraft_by_carrier_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return fl.distinct_aircraft_by_carrier_approx(_raw(spark, base_dir))
+
+
+def airport_page_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weight of every airport in the network of flown flights."""
+    folder = run_folder(spark, "airport_page_rank")
+    parts = count()
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(parts)}"
+        write_parquet(df, path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return fn.airport_page_rank(store(fn.routes(fl.typed_flights(_raw(spark, base_dir)))), store)
+
+
+def missed_connections_by_airport(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fn.missed_connections(fl.typed_flights(_raw(spark, base_dir)))
+
+
+def cancelled_flight_replacements(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fn.cancelled_flight_replacements(fl.typed_flights(_raw(spark, base_dir)))
+
+
+def profile_flight_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile of all extract fields over all lines but headers."""
+    return profile_fields(_raw(spark, base_dir).where(F.coalesce(trim_ctl("year") != "Year", F.lit(True))))
