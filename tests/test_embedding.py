@@ -1,4 +1,6 @@
+import io
 import struct
+import zipfile
 import zlib
 
 import numpy as np
@@ -135,3 +137,24 @@ def test_jobs_write_vectors_and_scores(spark, tmp_path, model):
     scored = ej.score_new_images(spark, str(files), str(network), str(tmp_path / "new"), **plain)
     assert {r["filename"]: r["predicted"] for r in scored.collect()} == {"0.png": "FAKE", "200.png": "REAL"}
     assert spark.read.parquet(str(tmp_path / "new" / "vectors")).count() == 2
+
+
+def test_detector_is_trained_from_archives(spark, tmp_path):
+    """Made-up archives in which REAL pictures are bright; a copied picture counts each time, a cut one is skipped."""
+    network, draw = tmp_path / "pool.onnx", np.random.default_rng(3)
+    network.write_bytes(pool_model())
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for k in range(300):
+            z.writestr(f"p/{('FAKE', 'REAL')[k % 2]}/{k}.png", made_up_picture(int(draw.integers(0, 90)) + 120 * (k % 2)))
+        z.writestr("p/REAL/cut.png", made_up_picture(200)[:50])
+    rows = [("/up/a.zip", buf.getvalue()), ("/up/log.txt", b"none")]
+    spark.createDataFrame(rows, "path string, content binary").write.parquet(str(tmp_path / "image_archives.parquet"))
+    for _ in range(2):
+        report = ej.train_detector(spark, str(tmp_path), str(network), size=(8, 8), mean=(0.5,) * 3, std=(1.0,) * 3)
+        m = report.metrics.first()
+        assert (m["pictures"], m["skipped"]) == (301, 1) and m["train_rows"] + m["test_rows"] == 300
+        assert m["accuracy"] == m["weighted_recall"] > 0.95
+        labels = {r["label"]: r["rows"] for r in report.confusion.groupBy("label").agg(F.sum("rows").alias("rows")).collect()}
+        assert sum(labels.values()) == m["test_rows"] and m["majority_share"] == max(labels.values()) / m["test_rows"]
+        assert [(r["member"], r["reason"]) for r in report.skipped.collect()] == [("p/REAL/cut.png", "truncated")]

@@ -6,15 +6,19 @@ by the caller together with its input size and normalisation.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vireo.functions.labels import label_from_path
 from vireo.operators import classify as cl
 from vireo.operators import embedding as em
-from vireo.operators.pictures import CHANNEL_MEAN, CHANNEL_STD
-from vireo.plans.archive_jobs import extracted_images
-from vireo.plans.classify_jobs import scoring_model
+from vireo.operators.pictures import CHANNEL_MEAN, CHANNEL_STD, corrupt_report, picture_facts
+from vireo.plans.archive_jobs import extracted_images, image_versions, ingest
+from vireo.plans.classify_jobs import SPLIT_KEY, scoring_model, trained_models
+from vireo.session import run_folder
+from vireo.sources.archives import scan_archives
 from vireo.sources.tables import read_table, write_parquet
 from vireo.streaming.jobs import picture_files
 from vireo.streaming.sources import run_until_caught_up, stream_table
@@ -34,11 +38,15 @@ def extract_features(spark: SparkSession, base_dir: str, model_path: str, out_pa
     tasks (by default the session's shuffle partitions) before the network runs;
     the shuffle carries encoded pictures, never tensors.
     """
-    name = em.ship_model(spark, model_path)
-    images = extracted_images(spark, base_dir).select("archive", "member", "filename", "label", "content")
-    images = spread(images, ["archive", "member"], num_partitions)
-    feats = em.embed_pictures(images, name, ["archive", "member", "filename", "label"], size=size,
-                              mean=mean, std=std, batch_size=batch_size)
+    return embed_images(extracted_images(spark, base_dir), model_path, out_path, size, mean, std, batch_size, num_partitions)
+
+
+def embed_images(images: DataFrame, model_path: str, out_path: str, size=em.DEFAULT_SIZE, mean=CHANNEL_MEAN, std=CHANNEL_STD,
+                 batch_size: int = em.DEFAULT_BATCH, num_partitions: int | None = None) -> DataFrame:
+    """The feature table of an image table, written to ``out_path``."""
+    spark, keep = images.sparkSession, ["archive", "member", "filename", "label"]
+    feats = em.embed_pictures(spread(images.select(*keep, "content"), ["archive", "member"], num_partitions), em.ship_model(spark, model_path),
+                              keep, size=size, mean=mean, std=std, batch_size=batch_size)
     table = em.with_vector_key(feats).select(
         "source_path", "archive", "member", "filename", "backbone", "features",
         F.col("label").cast("long").alias("label"))
@@ -46,6 +54,40 @@ def extract_features(spark: SparkSession, base_dir: str, model_path: str, out_pa
     return spark.read.parquet(out_path)
 
 
+@dataclass
+class DetectorReport:
+    """One row of results, the pictures that could not be used, and the confusion matrix of the test rows."""
+
+    metrics: DataFrame
+    skipped: DataFrame
+    confusion: DataFrame
+
+
+def train_detector(spark: SparkSession, base_dir: str, network: str, size=em.DEFAULT_SIZE, mean=CHANNEL_MEAN,
+                   std=CHANNEL_STD) -> DetectorReport:
+    """From uploaded archives to an evaluated classifier: ingest, embed, split, tune, evaluate and save.
+
+    Every table is written before the next step reads it, below one run folder;
+    the image table and the model replace those of the last run.
+    """
+    folder = run_folder(spark, "train_detector")
+    images = ingest(scan_archives(read_table(spark, base_dir, "image_archives")), image_versions(spark, base_dir), f"{folder}/ingest").images
+    write_parquet(corrupt_report(picture_facts(images, ["archive", "member", "label"])), f"{folder}/skipped")
+    features = embed_images(images, network, f"{folder}/features", size, mean, std)
+    keyed = features.select(F.xxhash64("archive", "member").alias("image_id"), F.lit(0).alias("embedded_at"), "features", "label")
+    write_parquet(cl.assign_subset(keyed, SPLIT_KEY), f"{folder}/split")
+    with trained_models(spark, "archive_detector", base_dir).saving() as model:
+        report = cl.train_evaluate(spark.read.parquet(f"{folder}/split"), model)
+    write_parquet(report.confusion, f"{folder}/test_confusion")
+
+    skipped, confusion = (spark.read.parquet(f"{folder}/{name}") for name in ("skipped", "test_confusion"))
+    classes = confusion.groupBy("label").agg(F.sum("rows").alias("rows")).agg((F.max("rows") / F.sum("rows")).alias("majority_share"))
+    counts = images.agg(F.count(F.lit(1)).alias("pictures")).crossJoin(skipped.agg(F.count(F.lit(1)).alias("skipped")))
+    metrics = counts.crossJoin(report.metrics.drop("best_max_iter", "best_reg_param")).crossJoin(classes)  # one row each
+    write_parquet(metrics, f"{folder}/metrics")
+    return DetectorReport(spark.read.parquet(f"{folder}/metrics"), skipped, confusion)
+
+
 def new_picture_files(files: DataFrame) -> DataFrame:
     return picture_files(files).select("path", F.substring_index("path", "/", -1).alias("filename"),
                                        label_from_path("path").alias("label"), "content")
