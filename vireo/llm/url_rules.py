@@ -48,30 +48,57 @@ def url_tokens(host: Column, path: Column) -> Column:
                                      F.transform(steps, lambda w: F.concat(F.lit("/"), F.lower(w)))))
 
 
-def mined_rules(urls: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """``tokens`` and ``confidence`` of the blocking rules in ``urls`` (``tokens``, ``verdict``).
+def labelled_items(kinds: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """Each ``token`` frequent among the labelled ``kinds``, its ``item``, and whether it makes a blocking rule ``alone``.
 
-    A rule with more tokens than another that is part of it is left out.
+    Tokens that stand in exactly the same labelled urls share an item, as no rule can
+    tell them apart. Else every subset of a template's words would be mined. There
+    are at most ``1 / min_support`` times as many tokens as a url has.
     """
-    items = F.when(F.col("verdict") == "block", F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens"))
-    labelled = urls.where("verdict is not null and size(tokens) > 0").select(items.alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(labelled)
+    labelled = kinds.where("given IS NOT NULL AND size(tokens) > 0")
+    least = F.ceil(F.lit(min_support) * labelled.agg(F.sum("n")).scalar())
+    blocked = F.sum(F.when(F.col("given") == "block", F.col("n")).otherwise(0))
+    places = [F.bit_xor(F.xxhash64("tokens", "rule", F.lit(seed))).alias(f"places_{seed}") for seed in (0, 1)]
+    tokens = labelled.withColumn("token", F.explode("tokens")).groupBy("token").agg(F.sum("n").alias("n"), blocked.alias("blocked"), *places)
+    alone = (F.col("blocked") >= least) & (F.col("blocked") >= min_confidence * F.col("n"))
+    return (tokens.where(F.col("n") >= least).groupBy("places_0", "places_1", "n", "blocked")
+            .agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
+            .select("item", F.explode("tokens").alias("token"), alone.alias("alone"), (F.col("blocked") / F.col("n")).alias("confidence")))
+
+
+def mined_rules(kinds: DataFrame, items: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """``mined``, the items of each blocking rule, and its ``confidence``.
+
+    ``kinds`` are the different urls by their ``items``, with the given verdict and
+    their number ``n``. A rule that contains another one is left out, so items that are rules
+    alone need no mining, and FP-growth combines the others.
+    """
+    alone = items.where("alone").select(F.array("item").alias("mined"), "confidence").distinct()
+    ready = items.where("alone").agg(F.collect_set("item")).scalar()
+    rest = F.array_except("items", ready)
+    rows = kinds.where("given IS NOT NULL").select(
+        F.when(F.col("given") == "block", F.array_append(rest, F.lit(BLOCKED))).otherwise(rest).alias("items"), "n")
+    # Every url counts. A kind of many urls is unfolded in two steps, so that no list grows with their number.
+    step = 10_000
+    each = rows.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / step))).alias("part")).select(
+        "items", F.explode(F.sequence(F.lit(1), F.least(F.lit(step), F.col("n") - F.col("part") * step))))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(each.select("items"))
     rules = stored(model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED)))
-                   .select(F.array_sort("antecedent").alias("tokens"), "confidence"), "url-rules")
-    parts = F.transform(F.sequence(F.lit(1), F.size("tokens")), lambda i: F.concat(
-        F.slice("tokens", F.lit(1), i - 1), F.slice("tokens", i + 1, F.size("tokens"))))
-    shorter = rules.where("size(tokens) > 1").select("tokens", F.explode(parts).alias("part"))
-    redundant = shorter.join(rules.select(F.col("tokens").alias("part")), "part", "left_semi").select("tokens").distinct()
-    return rules.join(redundant, "tokens", "left_anti")
+                   .select(F.array_sort("antecedent").alias("mined"), "confidence"), "url-rules")
+    parts = F.transform(F.sequence(F.lit(1), F.size("mined")), lambda i: F.concat(
+        F.slice("mined", F.lit(1), i - 1), F.slice("mined", i + 1, F.size("mined"))))
+    shorter = rules.where("size(mined) > 1").select("mined", F.explode(parts).alias("part"))
+    redundant = shorter.join(rules.select(F.col("mined").alias("part")), "part", "left_semi").select("mined").distinct()
+    return rules.join(redundant, "mined", "left_anti").union(alone)
 
 
 def matches(kinds: DataFrame, rules: DataFrame) -> DataFrame:
-    """``kinds`` with each rule (``mined``, ``confidence``) whose tokens are all among their ``tokens``."""
-    counts = kinds.select(F.explode("tokens").alias("token"), "n").groupBy("token").agg(F.sum("n").alias("n"))
-    index = (rules.select(F.col("tokens").alias("mined"), "confidence", F.explode("tokens").alias("token"))
-             .join(counts, "token").groupBy("mined", "confidence").agg(F.min(F.struct("n", "token"))["token"].alias("token")))
-    return (kinds.withColumn("token", F.explode("tokens")).join(index, "token")
-            .where(F.size(F.array_except("mined", "tokens")) == 0).drop("token"))
+    """``kinds`` with each rule (``mined``, ``confidence``) whose items are all among their ``items``."""
+    counts = kinds.select(F.explode("items").alias("item"), "n").groupBy("item").agg(F.sum("n").alias("n"))
+    index = (rules.select("mined", "confidence", F.explode("mined").alias("item"))
+             .join(counts, "item").groupBy("mined", "confidence").agg(F.min(F.struct("n", "item"))["item"].alias("item")))
+    return (kinds.withColumn("item", F.explode("items")).join(index, "item")
+            .where(F.size(F.array_except("mined", "items")) == 0).drop("item"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], min_support: float = 0.01,
@@ -96,9 +123,12 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], min_support: floa
                                 .otherwise(F.array().cast("array<string>"))), "judged-urls")
 
     # Many pages share a host and the words of their path, so each set of tokens is matched once.
-    kinds = judged.groupBy("tokens", "rule").agg(F.count("*").alias("n"))
-    mined = mined_rules(judged.select("tokens", F.col("given").alias("verdict")), min_support, min_confidence)
-    found = stored(matches(kinds, mined), "url-rule-matches")
+    urls = stored(judged.groupBy("tokens", "rule", "given").agg(F.count("*").alias("n")), "url-kinds")
+    items = stored(labelled_items(urls, min_support, min_confidence), "url-items")
+    known = F.broadcast(items.select("token", "item"))
+    kinds = stored(urls.withColumn("token", F.explode_outer("tokens")).join(known, "token", "left")
+                   .groupBy("tokens", "rule", "given", "n").agg(F.collect_set("item").alias("items")), "url-kinds")
+    found = stored(matches(kinds, mined_rules(kinds, items, min_support, min_confidence)), "url-rule-matches")
     general = found.groupBy("mined").agg(F.count_distinct("rule").alias("rules")).where("rules > 1").select("mined")
     matched = (found.where("rule is null").join(general, "mined").groupBy("tokens")
                .agg(F.max(F.struct("confidence", "mined"))["mined"].alias("mined")))
