@@ -52,6 +52,16 @@ def test_similar_documents(spark, monkeypatch, block):
     assert got == {k: (len(sets[k]), root[k]) for k in range(len(texts))}
 
 
+def test_templates_are_not_paired(spark):
+    """Made-up pages of one template with 80 % of their words in common; only the shortened ones link."""
+    template = prose(40, 80)
+    pages = [f"{template} {prose(100 + k, 20)}" for k in range(300)]
+    pages += [" ".join(pages[k].split()[:86 - k]) for k in range(6)] + [template]
+    sets, root = components(pages)
+    rows = ngram_join.ngram_components(documents(spark, pages)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(root)) and len(set(root)) < len(pages)
+
+
 def test_trie_finds_all_partners():
     draw = np.random.default_rng(3)
     sets = [np.flatnonzero(draw.random(30) < 0.75) for _ in range(60)]

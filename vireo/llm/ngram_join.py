@@ -14,11 +14,12 @@ are already connected are not looked for; components are exact.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vireo.llm import words
@@ -33,6 +34,10 @@ BLOCK = 512
 HOMES = 2
 #: Sets of a split group that all its tries share.
 HUBS = 8
+#: Sets whose sizes differ by less than this factor are compared together.
+SIZE_STEP = 1.1
+#: Keys that hold at least one in so many rows are not shuffled; there can't be more of them.
+FREQUENT = 1000
 
 
 def _joined(parts: pa.Table, column: str, dtype: str) -> np.ndarray:
@@ -320,24 +325,41 @@ def _missing_links(sets: DataFrame, known: DataFrame, percent: int) -> DataFrame
     """All links between sets that ``known`` links don't connect.
 
     Linked sets share one of their rarest n-grams. With the first one they
-    share, what is left of either set must still hold the whole overlap.
+    share, what is left of either set must still hold the whole overlap. That
+    bounds the size of a partner from above. So of two linked sets, the smaller
+    one must allow for partners at least as large as itself. Pages made from a
+    template share many n-grams, but mostly too few for that, and are never paired.
     """
     rare = (sets.mapInArrow(_rare_grams(percent), "gram long, set_id long, n long, left long")
             .join(known.select(F.col("node").alias("set_id"), "root"), "set_id", "left")
             .withColumn("root", F.coalesce("root", "set_id")))
     divided = rare.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
-    rare = stored(rare.join(divided, "gram", "left_semi"), "rare-ngrams")
-    x, y = rare.alias("x"), rare.alias("y")
-    enough = (F.least("x.left", "y.left") * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent)
-    pairs = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.root") < F.col("y.root")) & enough)
-             .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), (F.col("x.n") + F.col("y.n")).alias("total"))
-             .distinct())
+    most = F.floor(F.col("left") * (100 + percent) / percent).cast("long") - F.col("n")  # n-grams of a partner
+    rare = stored(rare.join(divided, "gram", "left_semi").withColumn("most", most), "rare-ngrams")
+
+    def step(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(SIZE_STEP))
+
+    larger = rare.withColumn("step", step(F.col("n"))).alias("x")
+    smaller = rare.where("most >= n").withColumn("step", F.explode(F.sequence(step(F.col("n")), step(F.col("most"))))).alias("y")
+    fits = F.col("x.n").between(F.col("y.n"), F.col("y.most")) & (F.col("y.n") <= F.col("x.most")) & (F.col("x.root") != F.col("y.root"))
+    pairs = (larger.join(smaller, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.step") == F.col("y.step")) & fits)
+             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"),
+                     (F.col("x.n") + F.col("y.n")).alias("total")).distinct())
     return (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("grams").alias("x")), "a")
             .join(sets.select(F.col("set_id").alias("b"), F.col("grams").alias("y")), "b")
             .mapInArrow(_overlaps, "a long, b long, total long, shared long")
             .where(F.col("shared") * (100 + percent) >= F.col("total") * percent).select("a", "b"))
 
 
+def _with_values(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns that ``values`` has for their ``key``; ``held`` there counts the rows of a key."""
+    total = values.agg(F.sum("held")).scalar()
+    often, seldom = (values.where(rule).drop("held") for rule in (F.col("held") * FREQUENT >= total, F.col("held") * FREQUENT < total))
+    return rows.join(F.broadcast(often), key).unionByName(
+        rows.join(F.broadcast(often.select(key)), key, "left_anti").join(seldom, key))
+
+
 def ngram_components(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) by links between similar n-gram sets.
 
@@ -362,8 +384,11 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 75) -> DataF
     links = stored(_block_links(sets, percent), "ngram-links")
     missing = stored(_missing_links(sets, connected(links), percent), "ngram-links")
     roots = connected(links.union(missing)).select(F.col("node").alias("set_id"), "root")
-    placed = (members.join(roots, "set_id", "left")
-              .select("doc_id", "n", F.when(F.col("n") > 0, F.coalesce("root", "set_id")).alias("root")))
-    smallest = placed.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return (placed.join(smallest, "root", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+    own = members.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("held"))
+    placed = stored(own.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "placed-sets")
+    smallest = stored(placed.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("held")), "components")
+    named = stored(_with_values(placed.select("set_id", "root", F.col("held").alias("copies")), smallest, "root").select(
+        "set_id", F.col("copies").alias("held"), "component_id"), "placed-sets")
+    found = _with_values(members.where("n > 0"), named, "set_id").select("doc_id", "n", "component_id")
+    alone = members.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"))
+    return found.union(alone).select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
