@@ -1,16 +1,18 @@
 """Corpus operators against plain Python over small made-up documents."""
 
 import hashlib
+import random
 import re
 import struct
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpora import ODD, documents, prose
 
-from vireo.llm import benchmark_overlap, exact_duplicates, mixing, ngram_join, token_files
+from vireo.llm import benchmark_overlap, exact_duplicates, mixing, ngram_join, token_files, words
 from vireo.llm.queries import tokenizer_file
 from vireo.session import run_folder
 
@@ -62,6 +64,33 @@ def test_templates_are_not_paired(spark):
     assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(root)) and len(set(root)) < len(pages)
 
 
+def pattern(length, letters):
+    """A word in which a letter depends on whether its place has an odd number of binary ones."""
+    return "".join(letters[k.bit_count() % 2] for k in range(length))
+
+
+def test_word_hashes(monkeypatch):
+    draw = random.Random(2)
+    regular = [pattern(n, letters) for n in (2, 64, 1024, 4096) for letters in ("ab", "ba", "xy", "yx")]
+    texts = [" ".join(draw.choices([*regular, "a", "b", "aa", "é"], k=30)) for _ in range(20)]
+
+    def hashes():
+        found = {}
+        for block in words.iter_words(pa.array([*texts, None])):
+            for i, text in enumerate(texts[block.first:block.first + len(block)]):
+                for word, value in zip(text.split(), block.hashes[block.bounds[i]:].tolist()):
+                    found.setdefault(word, set()).add(value)
+        return found
+
+    found = hashes()
+    assert all(len(values) == 1 for values in found.values()) and len(set.union(*found.values())) == len(found) >= 18
+    # Against the number that the bytes spell.
+    value = sum((b + 1) * pow(words._PRIME_BASE, k, 2**61 - 1) for k, b in enumerate(regular[8].encode())) % (2**61 - 1)
+    assert found[regular[8]] == {int(words.mix(np.array([value], np.uint64))[0])}
+    monkeypatch.setattr(words, "LONGEST", 50)
+    assert len(set.union(*hashes().values())) == len(found)
+
+
 def test_trie_finds_all_partners():
     draw = np.random.default_rng(3)
     sets = [np.flatnonzero(draw.random(30) < 0.75) for _ in range(60)]
@@ -157,7 +186,7 @@ def test_few_long_documents_fit_a_budget():
 def test_token_files(spark):
     from tokenizers import Tokenizer
 
-    texts = ODD + ["<|endoftext|> a<|startoftext|>b <|ENDOFTEXT|>", "don't 'S ΑΣ. İx ½² x\x85y\u2003z", None]
+    texts = ODD + ["<|endoftext|> a<|startoftext|>b <|ENDOFTEXT|>", "don't 'S ΑΣ. İx ½² x\x85y\u2003z", None, f"{pattern(1024, 'ab')} {pattern(1024, 'ba')}"]
     folder = run_folder(spark, "token-test")
     token_files.write_token_files(documents(spark, texts, [*range(len(texts), 1, -1), None]), tokenizer_file(), folder)
     read = token_files.read_token_files(spark, folder)
