@@ -22,11 +22,8 @@ BLOCK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
-_PRIME, _HALF, _LOW = np.uint64((1 << 61) - 1), np.uint64(31), np.uint64((1 << 31) - 1)
-_PRIME_BASE = 0x1E3779B97F4A7C15 % ((1 << 61) - 1)
-_PRIME_POWERS = dict.fromkeys(("low", "high", "inverse"), np.zeros(0, np.uint64))
-#: Longer words are hashed one by one.
-LONGEST = 1 << 25
+#: Longer words are hashed one by one. Modulo 2**64, long words of some regular patterns would hash alike whatever the base.
+LONGEST = 256
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -134,45 +131,13 @@ def _words(raw: np.ndarray, offsets: np.ndarray, first: int, separators: np.ndar
     return Words(first, offsets, np.searchsorted(starts, offsets), span_hashes(folded, starts, ends), starts, ends, folded)
 
 
-def _times(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
-    """Products modulo ``_PRIME`` of numbers below it, from halves that fit 64 bits."""
-    a_high, a_low, b_high, b_low = a >> _HALF, a & _LOW, b >> _HALF, b & _LOW
-    middle = a_low * b_high + a_high * b_low
-    return _rest(((a_high * b_high) << np.uint64(1)) + (middle >> np.uint64(30)) + ((middle & (_LOW >> np.uint64(1))) << _HALF) + a_low * b_low)
-
-
-def _rest(values: np.ndarray) -> np.ndarray:
-    values = (values >> np.uint64(61)) + (values & _PRIME)
-    return np.where(values >= _PRIME, values - _PRIME, values)
-
-
-def _prime_tables(count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Powers of the base modulo ``_PRIME``, in two halves, and those of its inverse."""
-    if len(_PRIME_POWERS["inverse"]) < count:
-        size, tables = max(count, BLOCK_BYTES + 1), []
-        for base in (_PRIME_BASE, pow(_PRIME_BASE, -1, int(_PRIME))):
-            powers = np.ones(1, np.uint64)
-            while len(powers) < size:
-                powers = np.concatenate([powers, _times(powers, np.uint64(pow(base, len(powers), int(_PRIME))))])[:size]
-            tables.append(powers)
-        _PRIME_POWERS.update(low=(tables[0] & _LOW).astype(np.uint32), high=(tables[0] >> _HALF).astype(np.uint32), inverse=tables[1])
-    return _PRIME_POWERS["low"], _PRIME_POWERS["high"], _PRIME_POWERS["inverse"]
-
-
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of the bytes of each span; equal bytes hash alike wherever they stand.
-
-    The bytes are the digits of a number modulo a prime. Modulo a power of two,
-    some words of regular patterns would hash alike whatever the base.
-    """
-    low, high, inverse = _prime_tables(len(data) + 1)
-    digits, sums = data.astype(np.uint64) + np.uint64(1), np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(digits * low[:len(data)], out=sums[1:])
-    value = _rest(sums[ends] - sums[starts])  # sums may pass 2**64, their differences don't within LONGEST bytes
-    np.cumsum(digits * high[:len(data)], out=sums[1:])
-    value = _rest(value + _times(_rest(sums[ends] - sums[starts]), np.uint64(1) << _HALF))
-    hashes = mix(_times(value, inverse[starts]))
-    for k in np.flatnonzero(ends - starts > LONGEST):
+    """A hash of the bytes of each span; equal bytes hash alike wherever they stand."""
+    up, down = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
+    hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    for k in np.flatnonzero(ends - starts > LONGEST).tolist():
         hashes[k] = int.from_bytes(hashlib.blake2b(data[starts[k]:ends[k]].tobytes(), digest_size=8).digest(), "little")
     return hashes
 
