@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vireo.operators import model_runs as mr
+from vireo.operators import recalibration as rc
 from vireo.session import source_key
 from vireo.sources.tables import read_table
 from vireo.sources.versions import standing
@@ -55,3 +56,8 @@ def latest_prediction_per_image(spark: SparkSession, base_dir: str) -> DataFrame
 
 def prediction_drift_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return mr.prediction_drift_by_day(_scored(spark, base_dir))
+
+
+def recalibrate_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The probability corrections of every run, saved as the new version of a standing table."""
+    return standing(spark, f"probability_corrections-{source_key(base_dir)}").publish(rc.probability_corrections(_scored(spark, base_dir)))
