@@ -36,22 +36,25 @@ def shingle_set(text):
 
 
 def components(texts):
-    sets, root = [shingle_set(t) for t in texts], list(range(len(texts)))
+    sets, root, links = [shingle_set(t) for t in texts], list(range(len(texts))), [0] * len(texts)
     for a in range(len(texts)):
         for b in range(a):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((root[a], root[b]))
                 root = [low if r == high else r for r in root]
-    return sets, root
+                links[a] += 1
+                links[b] += 1
+    return sets, root, links
 
 
-@pytest.mark.parametrize("block", [512, 5])
+@pytest.mark.parametrize("block", [512, 5, 1])
 def test_similar_documents(spark, monkeypatch, block):
     monkeypatch.setattr(ngram_join, "BLOCK", block)
     texts = ODD + near_copies(3, 80, 25, 5) + near_copies(4, 30, 12, 2) + [prose(5, 60) + " " + prose(6, n) for n in (10, 15, 20, 25)]
-    sets, root = components(texts)
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.ngram_components(documents(spark, texts)).collect()}
-    assert got == {k: (len(sets[k]), root[k]) for k in range(len(texts))}
+    texts += [texts[-1], texts[len(ODD) + 3].upper(), texts[len(ODD) + 3]]
+    sets, root, links = components(texts)
+    found = ngram_join.ngram_components(documents(spark, texts), count_links=True).collect()
+    assert {r["doc_id"]: tuple(r)[1:] for r in found} == {k: (len(sets[k]), root[k], links[k]) for k in range(len(texts))}
 
 
 def test_templates_are_not_paired(spark):
@@ -59,7 +62,7 @@ def test_templates_are_not_paired(spark):
     template = prose(40, 80)
     pages = [f"{template} {prose(100 + k, 20)}" for k in range(300)]
     pages += [" ".join(pages[k].split()[:86 - k]) for k in range(6)] + [template]
-    sets, root = components(pages)
+    sets, root, _ = components(pages)
     rows = ngram_join.ngram_components(documents(spark, pages)).collect()
     assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(root)) and len(set(root)) < len(pages)
 
@@ -99,6 +102,10 @@ def test_trie_finds_all_partners():
                  if 175 * shared >= 75 * (len(own) + sizes[i])}
         assert found == {i for i, s in enumerate(sets)
                          if 100 * len(np.intersect1d(own, s)) >= 75 * len(np.union1d(own, s))}
+    together = np.zeros((len(sets), len(sets)), dtype=bool)
+    for i, linked in trie.linked(sets, sizes, 75, 30):
+        together[i] = linked
+    assert together.tolist() == [[100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b)) for b in sets] for a in sets]
 
 
 def test_exact_duplicates(spark):

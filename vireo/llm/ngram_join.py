@@ -8,8 +8,10 @@ first. A probe walks a trie once for all sets below a branch, carrying the
 overlap so far, and leaves the branch when the n-grams that remain can't reach
 the threshold.
 
-Texts are compared by 64-bit hashes of their n-grams. Links between texts that
-are already connected are not looked for; components are exact.
+Texts are compared by 64-bit hashes of their n-grams. Components come first, and
+links between texts that are already connected are not looked for. How many links
+each text has is counted afterwards, within each component, so that no pair is
+ever written.
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ BLOCK = 512
 HOMES = 2
 #: Sets of a split group that all its tries share.
 HUBS = 8
+#: N-grams in one trie of a component whose links are counted, about (12 bytes each).
+BLOCK_GRAMS = 4_000_000
+#: Cells of the table that tells which of several probes hold which n-grams (1 byte each).
+CELLS = 1 << 26
 #: Sets whose sizes differ by less than this factor are compared together.
 SIZE_STEP = 1.1
 #: Keys that hold at least one in so many rows are not shuffled; there can't be more of them.
@@ -199,6 +205,7 @@ class Trie:
         self.grams[node - 1], self.depth[node], self.leaves[node] = grams[:kept], depth, []
 
     def _close(self, sizes: np.ndarray) -> None:
+        self.sizes = sizes
         count = len(self.parent)
         self.end = list(range(1, count + 1))
         self.least = [min((int(sizes[i]) for i in own), default=1 << 62) for own in self.leaves]
@@ -235,6 +242,30 @@ class Trie:
             k += 1
 
 
+    def linked(self, probes: list[np.ndarray], sizes: np.ndarray, percent: int, width: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Stored sets, each with which of the ``probes`` are similar; the tree is walked once for all of them.
+
+        ``sizes`` count all n-grams of the probes; positions in the global order are below ``width``.
+        """
+        member = np.zeros((width, len(probes)), dtype=np.uint8)
+        for k, own in enumerate(probes):
+            member[own, k] = 1
+        hits = np.add.reduceat(member[self.flat], self.starts, axis=0, dtype=np.int32)
+        rest = np.stack([len(own) - np.searchsorted(own, self.last, side="right") for own in probes], axis=1)
+        overlap = np.zeros((len(self.parent), len(probes)), dtype=np.int64)
+        k, count = 1, len(self.parent)
+        while k < count:
+            shared = overlap[self.parent[k]] + hits[k - 1]
+            reachable = shared + np.minimum(rest[k - 1], self.longest[k] - self.depth[k])
+            if not ((100 + percent) * reachable >= percent * (sizes + self.least[k])).any():
+                k = self.end[k]
+                continue
+            overlap[k] = shared
+            for i in self.leaves[k]:
+                yield i, (100 + percent) * shared >= percent * (sizes + self.sizes[i])
+            k += 1
+
+
 def _find(parent: list[int], i: int) -> int:
     while parent[i] != i:
         parent[i] = parent[parent[i]]
@@ -242,6 +273,16 @@ def _find(parent: list[int], i: int) -> int:
     return i
 
 
+def _places(rows: pa.Table, keep: np.ndarray) -> tuple[list[np.ndarray], int]:
+    """The sets in the rows ``keep`` as ascending positions in the global order, and how many positions there are."""
+    grams = [np.frombuffer(rows.column("grams")[int(i)].as_py(), "<u8") for i in keep]
+    found = np.concatenate([np.frombuffer(rows.column("found")[int(i)].as_py(), "<i4") for i in keep])
+    distinct, first, inverse = np.unique(np.concatenate(grams), return_index=True, return_inverse=True)
+    place = np.empty(len(distinct), dtype=np.int64)
+    place[np.lexsort((distinct, -found[first]))] = np.arange(len(distinct))
+    return np.split(place[inverse], np.cumsum([len(g) for g in grams])[:-1]), len(distinct)
+
+
 def _trie_links(percent: int):
     """Links that connect the sets of one block."""
 
@@ -249,15 +290,9 @@ def _trie_links(percent: int):
         ids = rows.column("set_id").to_numpy()
         keep = np.unique(ids, return_index=True)[1]
         ids, sizes = ids[keep], rows.column("n").to_numpy()[keep]
-        grams = [np.frombuffer(rows.column("grams")[int(i)].as_py(), "<u8") for i in keep]
-        found = np.concatenate([np.frombuffer(rows.column("found")[int(i)].as_py(), "<i4") for i in keep])
-        flat = np.concatenate(grams)
-        distinct, first, inverse = np.unique(flat, return_index=True, return_inverse=True)
-        place = np.empty(len(distinct), dtype=np.int64)  # of an n-gram in the global order
-        place[np.lexsort((distinct, -found[first]))] = np.arange(len(distinct))
-        sets = np.split(place[inverse], np.cumsum([len(g) for g in grams])[:-1])
+        sets, width = _places(rows, keep)
         trie, parent, links = Trie(sets, sizes), list(range(len(ids))), []
-        member = np.zeros(len(distinct), dtype=bool)
+        member = np.zeros(width, dtype=bool)
         for i, own in enumerate(sets):
             size = int(sizes[i])
             for j, shared in trie.partners(own, size, percent, member):
@@ -271,6 +306,30 @@ def _trie_links(percent: int):
     return run
 
 
+def _partner_counts(percent: int):
+    """How many documents of one block link with each set of another; both blocks may be the same."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        ids, sizes, copies, block = (rows.column(c).to_numpy() for c in ("set_id", "n", "copies", "block"))
+        low, high = rows.column("low")[0].as_py(), rows.column("high")[0].as_py()
+        one, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        partners = np.zeros(len(ids), dtype=np.int64)
+        if not len(one) or not len(other):
+            return pa.table({"set_id": pa.array(ids), "partners": pa.array(partners)})
+        sets, width = _places(rows, np.arange(len(ids)))
+        held = Trie([sets[i] for i in one], sizes[one])
+        step = max(1, CELLS // (width + len(held.flat)))
+        for k in range(0, len(other), step):
+            probes = other[k:k + step]
+            for i, linked in held.linked([sets[j] for j in probes], sizes[probes], percent, width):
+                partners[one[i]] += copies[probes[linked]].sum()
+                if low != high:
+                    partners[probes[linked]] += copies[one[i]]
+        return pa.table({"set_id": pa.array(ids), "partners": pa.array(partners)})
+
+    return run
+
+
 def _homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The n-grams whose tries a set joins: similar sets mostly agree on the smallest of a hash."""
     for batch in batches:
@@ -352,6 +411,20 @@ def _missing_links(sets: DataFrame, known: DataFrame, percent: int) -> DataFrame
             .where(F.col("shared") * (100 + percent) >= F.col("total") * percent).select("a", "b"))
 
 
+def _linked_documents(sets: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """How many documents link with each set (``set_id``, ``partners``), its own copies included.
+
+    ``placed`` has each set's component (``root``), its ``copies`` and the
+    component's number of ``blocks``. Every two blocks of a component meet once.
+    """
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    met = (placed.where("blocks > 0").withColumn("block", own)
+           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+           .select("set_id", "copies", "root", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    return (met.join(sets, "set_id").groupBy("root", "low", "high").applyInArrow(_partner_counts(percent), "set_id long, partners long")
+            .groupBy("set_id").agg(F.sum("partners").alias("partners")))
+
+
 def _with_values(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
     """``rows`` with the columns that ``values`` has for their ``key``; ``held`` there counts the rows of a key."""
     total = values.agg(F.sum("held")).scalar()
@@ -360,16 +433,18 @@ def _with_values(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
         rows.join(F.broadcast(often.select(key)), key, "left_anti").join(seldom, key))
 
 
-def ngram_components(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+def ngram_components(docs: DataFrame, size: int = 5, percent: int = 75, count_links: bool = False) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) by links between similar n-gram sets.
 
     A document's set has its distinct ``size``-word sequences, A-Z lower-cased;
     a shorter text is one sequence. Two documents link when their sets' Jaccard
     similarity is ``percent`` / 100 or more. Returns ``doc_id``, ``n_shingles``
-    and ``component_id``, the smallest doc_id that links reach. A null, empty or
-    blank text has no n-grams and is a component of its own. Every row is
-    returned, repeated ones too; other columns are ignored. Ids may have any type
-    that has an order; a null one is larger than all others.
+    and ``component_id``, the smallest doc_id that links reach. With
+    ``count_links`` it also returns ``n_links``, how many other documents a
+    document links with; that compares every two texts of a component. A null,
+    empty or blank text has no n-grams and is a component of its own. Every row
+    is returned and counted, repeated ones too; other columns are ignored. Ids
+    may have any type that has an order; a null one is larger than all others.
     """
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -384,11 +459,20 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 75) -> DataF
     links = stored(_block_links(sets, percent), "ngram-links")
     missing = stored(_missing_links(sets, connected(links), percent), "ngram-links")
     roots = connected(links.union(missing)).select(F.col("node").alias("set_id"), "root")
-    own = members.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("held"))
+    own = members.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("held"), F.first("n").alias("n"))
     placed = stored(own.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "placed-sets")
-    smallest = stored(placed.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("held")), "components")
-    named = stored(_with_values(placed.select("set_id", "root", F.col("held").alias("copies")), smallest, "root").select(
-        "set_id", F.col("copies").alias("held"), "component_id"), "placed-sets")
-    found = _with_values(members.where("n > 0"), named, "set_id").select("doc_id", "n", "component_id")
-    alone = members.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"))
-    return found.union(alone).select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    blocks = F.when(F.count("*") > 1, F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n") / BLOCK_GRAMS)))
+    smallest = stored(placed.groupBy("root").agg(
+        F.min("first").alias("component_id"), F.count("*").alias("held"), blocks.alias("blocks")), "components")
+    named = stored(_with_values(placed.select("set_id", "root", F.col("held").alias("copies")), smallest, "root"), "placed-sets")
+    found = ["component_id"]
+    if count_links:
+        partners = _linked_documents(sets, named, percent)
+        named = stored(named.join(partners, "set_id", "left").withColumn(
+            "n_links", F.coalesce("partners", "copies") - 1), "linked-sets")
+        found.append("n_links")
+    named = named.select("set_id", F.col("copies").alias("held"), *found)
+    linked = _with_values(members.where("n > 0"), named, "set_id").select("doc_id", "n", *found)
+    alone = members.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
+    return linked.union(alone.select("doc_id", "n", *found)).select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), *found[1:])

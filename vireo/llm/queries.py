@@ -57,8 +57,8 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Groups of documents linked by similar sets of five-word sequences."""
-    return ngram_join.ngram_components(read_table(spark, base_dir, "documents"))
+    """Groups of documents linked by similar sets of five-word sequences, with each document's number of links."""
+    return ngram_join.ngram_components(read_table(spark, base_dir, "documents"), count_links=True)
 
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
