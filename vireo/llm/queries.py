@@ -30,7 +30,8 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def _training_labels(spark: SparkSession, base_dir: str, label: str) -> DataFrame:
+def training_labels(spark: SparkSession, base_dir: str, label: str) -> DataFrame:
+    """The labels that classifiers may learn from."""
     return read_table(spark, base_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", F.col(label).alias("label"))
 
 
@@ -82,7 +83,7 @@ def _judged(scored: DataFrame, threshold: float) -> DataFrame:
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quality of every document, learned from labelled ones that aren't held out."""
     docs = read_table(spark, base_dir, "documents")
-    return _judged(quality.score_quality(docs, quality.fit_quality(docs, _training_labels(spark, base_dir, "quality"))), 0.3)
+    return _judged(quality.score_quality(docs, quality.fit_quality(docs, training_labels(spark, base_dir, "quality"))), 0.3)
 
 
 def private_data_pseudonyms(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def private_data_pseudonyms(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """The toxicity of every document, learned from labelled ones that aren't held out."""
     docs = read_table(spark, base_dir, "documents")
-    return _judged(toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, _training_labels(spark, base_dir, "toxic"))), 0.5)
+    return _judged(toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, training_labels(spark, base_dir, "toxic"))), 0.5)
 
 
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
