@@ -28,8 +28,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't reject."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.without_toxic(docs, toxicity.fit_toxicity(docs, labels))
+    return toxicity.without_toxic(docs, toxicity.fit_toxicity(docs, queries.training_labels(spark, sf_dir, "toxic")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
