@@ -138,6 +138,25 @@ def test_benchmark_overlap(spark):
     assert all(got[k][1:3] == (0, []) for k in range(n)) and got[0][0] == 0 and len(got) == len(texts)
 
 
+def test_benchmark_overlap_with_words_in_between(spark):
+    words = prose(21, 10).split()
+    texts = [" ".join(words[:j] + ["xx"] + words[j:k] + ["yy"] + words[k:]) for j in range(1, 10) for k in range(j, 10)]
+    texts += [" ".join(words[:3] + ["xx"] * 3 + words[3:]), " ".join(words[::-1])]  # too far apart, and out of order
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    rows = benchmark_overlap.benchmark_overlap(documents(spark, texts), items).collect()
+    assert {r["doc_id"]: r["near_item_ids"] for r in rows} == {k: ["1"] * (k < len(texts) - 2) for k in range(len(texts))}
+
+
+def test_large_test_sets_are_searched_in_turns(spark, monkeypatch):
+    texts = [prose(k, 30) for k in range(20)]
+    items = spark.createDataFrame([(k, f"x {t} y") for k, t in enumerate(texts[:12])], "item_id long, text string")
+    monkeypatch.setattr(benchmark_overlap, "HELD_WINDOWS", 40)
+    monkeypatch.setattr(benchmark_overlap, "SLICE", 7)
+    rows = benchmark_overlap.benchmark_overlap(documents(spark, texts), items).collect()
+    assert {r["doc_id"]: (r["n_hit"], r["item_ids"]) for r in rows} == {
+        k: (30, [str(k)]) if k < 12 else (0, []) for k in range(20)}
+
+
 def test_mix(spark):
     docs = mixing.measured(documents(spark, ODD[:8] + [prose(k, 20 + k) for k in range(60)]), 7)
     rows = mixing.mixed(docs, mixing.mixing_plan(docs.drop("lang"))).collect()
