@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vireo.functions.text import trim_ctl
 from vireo.operators import flight_network as fn
 from vireo.operators import flights as fl
+from vireo.operators.carrier_comparison import adjusted_delays, flown_combinations
 from vireo.operators.field_profile import profile_fields
 from vireo.session import run_folder
 from vireo.sources.tables import read_flight_extracts, read_table, write_delimited, write_parquet
@@ -180,6 +181,13 @@ def cancelled_flight_replacements(spark: SparkSession, base_dir: str) -> DataFra
     return fn.cancelled_flight_replacements(fl.typed_flights(_raw(spark, base_dir)))
 
 
+def carrier_delay_adjusted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Carriers' arrival delays as if all had flown the same airports, months and hours."""
+    flown, folder = flown_combinations(fl.typed_flights(_raw(spark, base_dir))), run_folder(spark, "carrier_delay_adjusted")
+    write_parquet(flown, folder)
+    return adjusted_delays(spark.read.schema(flown.schema).parquet(folder))
+
+
 def profile_flight_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile of all extract fields over all lines but headers."""
     return profile_fields(_raw(spark, base_dir).where(F.coalesce(trim_ctl("year") != "Year", F.lit(True))))
