@@ -162,12 +162,11 @@ def nearest_neighbors(spark: SparkSession, vectors: DataFrame, k: int = 5, leaf_
             .select("image_id", (F.col("place") + 1).alias("rank"), F.col("found.member").alias("neighbor_id"), "found.distance"))
 
 
-def near_duplicate_pairs(spark: SparkSession, vectors: DataFrame, threshold: float = 0.98,
-                         leaf_size: int = DEFAULT_LEAF_SIZE, trees: int = DEFAULT_TREES, seed: int = 11) -> DataFrame:
-    """Pairs of images whose cosine similarity is at least ``threshold``: ``image_id_a`` < ``image_id_b``, ``similarity``.
+def _similar_vectors(vectors: DataFrame, threshold: float, leaf_size: int, trees: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Similar pairs of different vectors, and each image with the first one that has the same vector.
 
-    Every pair of equal vectors is listed, so ``n`` copies give ``n * (n - 1) / 2``
-    rows. A vector of zeros is similar to none.
+    Pairs are ``a``, ``b`` (first images, ``a`` <= ``b``) and ``similarity``; a vector that
+    isn't all zeros is also paired with itself. Members are ``first_id`` and ``image_id``.
     """
     copies = _written(_copies(vectors), "vector-copies")
     first = _written(_first_copies(copies, 1), "first-copies")
@@ -185,8 +184,41 @@ def near_duplicate_pairs(spark: SparkSession, vectors: DataFrame, threshold: flo
     found = leaves.groupBy("tree", "leaf").applyInPandas(in_leaf, "a long, b long, similarity double")
     equal = distinct.where(F.exists("features", lambda v: v != 0)).select(F.col("image_id").alias("a"), F.col("image_id").alias("b"), F.lit(1.0))
     pairs = found.groupBy("a", "b").agg(F.max("similarity").alias("similarity")).union(equal)
-    members = copies.join(first.select("content", F.col("image_id").alias("first_id")), "content")
+    members = copies.join(first.select("content", F.col("image_id").alias("first_id")), "content").select("first_id", "image_id")
+    return pairs, members
+
+
+def near_duplicate_pairs(spark: SparkSession, vectors: DataFrame, threshold: float = 0.98,
+                         leaf_size: int = DEFAULT_LEAF_SIZE, trees: int = DEFAULT_TREES, seed: int = 11) -> DataFrame:
+    """Pairs of images whose cosine similarity is at least ``threshold``: ``image_id_a`` < ``image_id_b``, ``similarity``.
+
+    Every pair of equal vectors is listed, so ``n`` copies give ``n * (n - 1) / 2``
+    rows. A vector of zeros is similar to none.
+    """
+    pairs, members = _similar_vectors(vectors, threshold, leaf_size, trees, seed)
     return (pairs.join(members.select(F.col("first_id").alias("a"), F.col("image_id").alias("one")), "a")
             .join(members.select(F.col("first_id").alias("b"), F.col("image_id").alias("two")), "b")
             .where("a != b or one < two")
             .select(F.least("one", "two").alias("image_id_a"), F.greatest("one", "two").alias("image_id_b"), "similarity"))
+
+
+def near_duplicate_groups(vectors: DataFrame, threshold: float = 0.98, leaf_size: int = DEFAULT_LEAF_SIZE,
+                          trees: int = DEFAULT_TREES, seed: int = 11) -> DataFrame:
+    """``image_id`` and ``group``, the smallest image it is similar to, directly or through others.
+
+    Only different vectors are linked with each other; copies take the group of
+    the first one. Each round hands the smallest group to all neighbours and then
+    follows it one step further, until nothing changes. A vector of zeros is alone.
+    """
+    pairs, members = _similar_vectors(vectors, threshold, leaf_size, trees, seed)
+    links = _written(pairs.select("a", "b").union(pairs.select("b", "a")).distinct(), "similar-vectors")
+    groups = links.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("group"))
+    while True:
+        near = _written(links.join(groups.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(
+            F.min("group").alias("group"), F.max(F.when(F.col("a") == F.col("b"), F.col("group"))).alias("before")), "groups-nearby")
+        if near.where("group < before").isEmpty():
+            break
+        further = near.select(F.col("node").alias("group"), F.col("group").alias("next"))
+        groups = near.join(further, "group").select("node", F.col("next").alias("group"))
+    found = near.select(F.col("node").alias("first_id"), "group")
+    return members.join(found, "first_id", "left").select("image_id", F.coalesce("group", "image_id").alias("group"))
