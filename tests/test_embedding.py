@@ -1,14 +1,17 @@
 import io
+import os
 import struct
 import zipfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from compare import scale_dir
 from onnx_pool import pool_model
+from vireo.functions import pictures as px
 from vireo.operators import embedding as em
 from vireo.operators import pictures as pc
 from vireo.plans import archive_jobs as aj
@@ -76,6 +79,28 @@ def test_batch_size_does_not_change_features(spark, pool_name):
         assert np.allclose(one[k], many[k], atol=1e-6)
 
 
+def resident_mb():
+    with open("/proc/self/statm") as sizes:
+        return int(sizes.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 2**20
+
+
+def test_network_gives_its_memory_back(tmp_path):
+    """Its first layer needs 192 MB for this batch; a worker must not keep them while it does other work."""
+    network, pictures = tmp_path / "relu_pool.onnx", np.ones((64, 3, 512, 512), dtype=np.float32)
+    network.write_bytes(pool_model(relu=True))
+    assert np.allclose(em.run_network(str(network), pictures[:1]), 1)
+    before = resident_mb()
+    assert np.allclose(em.run_network(str(network), pictures), 1)
+    assert resident_mb() - before < 96
+
+
+def test_large_input_batches_are_read_in_parts():
+    batch = pa.record_batch({"k": pa.array(range(1000))})
+    parts = list(px.few_at_once([batch, batch.slice(0, 0), batch.slice(990)]))
+    assert max(len(p) for p in parts) == px.ROWS_AT_ONCE
+    assert [k for p in parts for k in p["k"].to_pylist()] == [*range(1000), *range(990, 1000)]
+
+
 def made_up_picture(level):
     """A grey PNG, written by hand."""
     chunk = lambda kind, data: struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))

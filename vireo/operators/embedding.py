@@ -6,8 +6,9 @@ The backbone is an ONNX file taking ``float32[N, 3, H, W]`` and returning
 its pictures, resizes them to the network's input size (bilinear,
 antialiased, aspect ratio ignored, no crop), scales to [0, 1],
 normalises per channel and runs the network ``batch_size`` pictures at a
-time, so at most one tensor batch (``batch_size x 3 x H x W`` floats) is alive
-per task. Tensors never cross a shuffle: only the ``D`` floats per picture
+time. They are written straight into the one tensor batch (``batch_size x 3 x
+H x W`` floats) that a task keeps, and the network gives its working memory
+back after each batch. Tensors never cross a shuffle: only the ``D`` floats per picture
 leave the task. Pictures that cannot be decoded are dropped (the corrupt
 picture report lists them); a failing network fails the job.
 """
@@ -64,6 +65,7 @@ def _session(path: str):
         options = ort.SessionOptions()
         options.intra_op_num_threads = 1
         options.inter_op_num_threads = 1
+        options.enable_cpu_mem_arena = False  # an arena would keep the largest batch's memory as long as the worker lives
         _SESSIONS[path] = ort.InferenceSession(path, options, providers=["CPUExecutionProvider"])
     return _SESSIONS[path]
 
@@ -97,7 +99,7 @@ def embed_pictures(images: DataFrame, model_name: str, keep: list[str], content:
     label = backbone or os.path.splitext(model_name)[0]
 
     def flush(path, tensors, carried):
-        feats = run_network(path, np.stack(tensors))
+        feats = run_network(path, tensors[:len(carried)])
         cols = {c: [row[c] for row in carried] for c in keep}
         cols["features"] = pa.array(list(feats), type=pa.list_(pa.float32()))
         cols["backbone"] = [label] * len(carried)
@@ -105,20 +107,20 @@ def embed_pictures(images: DataFrame, model_name: str, keep: list[str], content:
 
     def run(batches):
         path = SparkFiles.get(model_name)
-        tensors, carried = [], []
-        for batch in batches:
+        tensors, carried = np.empty((batch_size, 3, *size), dtype=np.float32), []
+        for batch in px.few_at_once(batches):
             cols = {c: batch.column(c).to_pylist() for c in keep}
             blobs = batch.column(content)
             for i in range(batch.num_rows):
                 rgb = px.try_decode(blobs[i].as_py())
                 if rgb is None:
                     continue
-                tensors.append(to_tensor(rgb, size, mean, std))
+                tensors[len(carried)] = to_tensor(rgb, size, mean, std)
                 carried.append({c: cols[c][i] for c in keep})
-                if len(tensors) == batch_size:
+                if len(carried) == batch_size:
                     yield flush(path, tensors, carried)
-                    tensors, carried = [], []
-        if tensors:
+                    carried = []
+        if carried:
             yield flush(path, tensors, carried)
 
     return images.select(*keep, content).mapInArrow(run, schema)

@@ -4,7 +4,8 @@ One Arrow task pass turns each picture into a fixed-size summary row (a few
 numbers and a 48-bin histogram), so everything after it is ordinary Spark
 aggregation over small rows; pixels never leave the task that decoded them.
 Input batches hold ``spark.sql.execution.arrow.maxRecordsPerBatch`` pictures;
-size it to the pictures (the session helper sets 256).
+size it to the pictures (the session helper sets 256). Their facts leave the
+task a few hundred pictures at a time.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def picture_facts(images: DataFrame, keep: list[str], content: str = "content")
                              + [pa.field(n, a) for n, _, a in FACT_FIELDS])
 
     def run(batches):
-        for batch in batches:
+        for batch in px.few_at_once(batches):
             cols = {c: batch.column(c).to_pylist() for c in keep}
             blobs = batch.column(content)
             rows = []

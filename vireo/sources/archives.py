@@ -34,7 +34,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from vireo.functions.labels import IMAGE_EXTENSIONS
 from vireo.session import local_path
 
-OUTPUT_BATCH_BYTES = 32 * 1024 * 1024
+OUTPUT_BATCH_BYTES = 4 * 1024 * 1024
 OUTPUT_BATCH_ROWS = 10_000
 #: Archive bytes that one task unpacks when archives are read from a folder.
 RANGE_BYTES = 128 * 1024 * 1024
