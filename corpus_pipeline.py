@@ -61,7 +61,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Token files of all documents, and each document's place, length and checksum as read back."""
     folder = run_folder(spark, "token-files")
     token_files.write_token_files(docs, queries.tokenizer_file(), folder)
-    return token_files.token_checksums(token_files.read_token_files(spark, folder))
+    return token_files.stored_checksums(spark, folder)
 
 
 STAGES = [

@@ -206,6 +206,26 @@ def test_few_long_documents_fit_a_budget():
         assert (taken <= counts).all() and best - 200 <= (taken * lengths).sum() <= best
 
 
+def test_encoder_forgets_rare_words():
+    encoder, kept = token_files.WordEncoder(tokenizer_file()), []
+    for first in range(0, 1_200_000, 100_000):
+        text = " ".join(f"{k:x}" for k in range(first, first + 100_000))
+        for block in words.iter_words(pa.array([text]), fold=words.AS_WRITTEN):
+            ids, _ = encoder.encode(block, 1)
+        kept.append(len(encoder.table.hashes))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [1]
+    assert max(kept) <= 1_000_000
+
+
+def test_token_jobs_move_few_rows_at_once(spark):
+    names = ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize")
+    before = [spark.conf.get(name, None) for name in names]
+    with token_files.few_rows_at_once(spark):
+        sizes = spark.range(0, 2000, 1, 1).mapInArrow(lambda part: (pa.record_batch({"n": [b.num_rows]}) for b in part), "n long").collect()
+    assert max(r["n"] for r in sizes) == token_files.ROWS_AT_ONCE
+    assert [spark.conf.get(name, None) for name in names] == before
+
+
 def test_token_files(spark):
     from tokenizers import Tokenizer
 

@@ -106,7 +106,7 @@ def token_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document into token files; report places, lengths and checksums as read back from them."""
     folder = run_folder(spark, "token-files")
     token_files.write_token_files(read_table(spark, base_dir, "documents"), tokenizer_file(), folder)
-    return token_files.token_checksums(token_files.read_token_files(spark, folder))
+    return token_files.stored_checksums(spark, folder)
 
 
 def lines_in_few_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
@@ -23,9 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vireo.llm import words
+from vireo.llm.storage import stored
 
 #: Words, and parts of words, whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED_WORDS, REMEMBERED_PARTS = 2_000_000, 250_000
+REMEMBERED_WORDS, REMEMBERED_PARTS = 1_000_000, 250_000
+
+#: Documents that Spark reads, and hands to Python, together. Its own defaults, thousands, hold tens of megabytes of ids.
+ROWS_AT_ONCE = 512
 
 TOKEN_SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, tokens array<int>"
 
@@ -154,6 +159,23 @@ def _encoder(path: str) -> WordEncoder:
     return _ENCODERS[path]
 
 
+@contextmanager
+def few_rows_at_once(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside move ``ROWS_AT_ONCE`` documents at a time; then the session has its own settings again."""
+    names = ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize")
+    before = {name: spark.conf.get(name, None) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, ROWS_AT_ONCE)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, *, end_id: int = 1,
                       row_group_bytes: int = 64 << 20, page_bytes: int = 256 << 10) -> None:
     """Encode ``doc_id`` and ``text`` of ``docs`` and write the ids below ``folder``.
@@ -185,10 +207,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, *, end_
     writer = ordered.mapInArrow(encode, TOKEN_SCHEMA).write.option("compression", "zstd")
     for name in ("doc_id", "shard_start", "n_tokens"):  # integers without a dictionary are delta-encoded
         writer = writer.option(f"parquet.enable.dictionary#{name}", "false")
-    (writer.option("parquet.writer.version", "v2")
-     .option("parquet.block.size", row_group_bytes)
-     .option("parquet.page.size", page_bytes)
-     .parquet(folder))
+    writer = (writer.option("parquet.writer.version", "v2")
+              .option("parquet.block.size", row_group_bytes)
+              .option("parquet.page.size", page_bytes))
+    with few_rows_at_once(docs.sparkSession):
+        writer.parquet(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,10 +233,16 @@ def token_checksums(tokens: DataFrame) -> DataFrame:
     def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("tokens")
-            raw = memoryview(np.ascontiguousarray(lists.values.to_numpy(), dtype="<u4")).cast("B")
+            raw = memoryview(np.ascontiguousarray(lists.values.to_numpy(), dtype="<i4")).cast("B")  # no copy: ids are stored so
             at = (lists.offsets.to_numpy().astype(np.int64) * 4).tolist()
             crc = [zlib.crc32(raw[a:b]) for a, b in zip(at, at[1:])]
             yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "start", "n_tokens")), pa.array(crc, pa.int64())],
                                   names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return tokens.mapInArrow(checksum, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def stored_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """The checksums of all documents whose ids stand below ``folder``, read back a few documents at a time."""
+    with few_rows_at_once(spark):
+        return stored(token_checksums(read_token_files(spark, folder)), "token-checksums")
